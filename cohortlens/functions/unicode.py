@@ -6,17 +6,27 @@ These are vectorized pandas UDFs (Arrow batches), used only where a query needs
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
+# Ship these helpers to the Python workers by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _changes_under_nfc(v: str) -> bool:
+    # ASCII text is always in NFC, which skips the normalization for most cells.
+    return not v.isascii() and v != unicodedata.normalize("NFC", v)
+
 
 @F.pandas_udf(BooleanType())
 def _not_nfc(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if v is None else v != unicodedata.normalize("NFC", v))
+    return s.map(lambda v: None if v is None else _changes_under_nfc(v))
 
 
 _SPACE_RUN = re.compile(r"\s+")

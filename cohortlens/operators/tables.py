@@ -75,3 +75,48 @@ def sql_top_n(spark: SparkSession, table: str, order_by: str, n: int) -> DataFra
         f"SELECT * FROM IDENTIFIER(:table) ORDER BY {order_by} LIMIT :top_n",
         args={"table": table, "top_n": check_limit(n)},
     )
+
+
+def ranked_top_n(df: DataFrame, n: int, *order: Column, rank_column: str = "rank") -> DataFrame:
+    """The first ``n`` rows in ``order`` with their rank 1..n.
+
+    The limit runs first as a per-partition top-N; the ranking window then sees only ``n``
+    rows, so no task ever holds the whole table.
+    """
+    from pyspark.sql.window import Window
+
+    limited = df.orderBy(*order).limit(check_limit(n))
+    ranked = limited.withColumn(rank_column, F.row_number().over(Window.orderBy(*order)))
+    return ranked.select(rank_column, *df.columns)
+
+
+def top_k_per_group(
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    k: int,
+    *,
+    rank_column: str = "rank",
+    salt_column: str | Column | None = None,
+    salt_buckets: int = 64,
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, ranked 1..k.
+
+    Two stages so that a hot group cannot land in one task: each group is split by a hash salt
+    and the top ``k`` is taken within every (group, salt) piece; the final ranking then sees at
+    most ``k * salt_buckets`` rows per group. ``order`` must make rows unique within a group.
+    """
+    from pyspark.sql.window import Window
+
+    check_limit(k)
+    salt_expr = F.col(salt_column) if isinstance(salt_column, str) else salt_column
+    if salt_expr is None:
+        salt_expr = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    salted = df.withColumn("__salt", F.pmod(salt_expr, F.lit(salt_buckets)))
+    local = Window.partitionBy(*group_cols, "__salt").orderBy(*order)
+    pieces = salted.withColumn("__r", F.row_number().over(local)).where(F.col("__r") <= k)
+    final = Window.partitionBy(*group_cols).orderBy(*order)
+    ranked = pieces.withColumn(rank_column, F.row_number().over(final)).where(
+        F.col(rank_column) <= k
+    )
+    return ranked.drop("__salt", "__r")

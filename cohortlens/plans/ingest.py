@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cohortlens.catalog import ALL_DATASETS, MAIN_DATASETS, dataset
 from cohortlens.operators.cleaning import clean
 from cohortlens.operators.json import decode_json, encode_json
+from cohortlens.plans.reference_sql import cleaned_cte
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming.marks import LoadMarks
 from cohortlens.streaming.topics import FileTopics, KafkaTopics
@@ -147,3 +148,17 @@ def ingest_all_once(
 def load_main_datasets(spark: SparkSession, tables_dir: str, store: TopicStore) -> list:
     """The application's load step: seven datasets once each; badges is not loaded."""
     return load_once(spark, tables_dir, MAIN_DATASETS, store)
+
+
+def json_roundtrip_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned companies rows encoded as JSON messages on a topic, then decoded with the
+    companies schema. Decoding inverts encoding, so the result equals the cleaned rows."""
+    ds = dataset("companies")
+    store = file_store(spark, new_run_dir(spark, "json_roundtrip"))
+    store.topics.publish(encode_json(cleaned_dataset(spark, tables_dir, "companies")), ds.topic)
+    return decode_json(store.topics.read(ds.topic), ds.schema)
+
+
+# Reference SQL (DuckDB, over the raw tables as views): the rows each load publishes.
+
+INGEST_SQL = {name: f"WITH {cleaned_cte(name, 'x')}\nSELECT * FROM x\n" for name in ALL_DATASETS}

@@ -10,7 +10,7 @@ runs on Spark.
 from __future__ import annotations
 
 from cohortlens.catalog import dataset
-from cohortlens.functions.text import NA_TOKENS, WHITESPACE
+from cohortlens.functions.text import EMPLOYER_SUFFIXES, NA_TOKENS, WHITESPACE
 from pyspark.sql.types import FloatType, StringType
 
 
@@ -71,3 +71,19 @@ def cleaned_cte(name: str, alias: str | None = None) -> str:
         f"{alias}_t AS (SELECT DISTINCT {', '.join(_trimmed(name))} FROM {alias}_e),\n"
         f"{alias} AS (SELECT {', '.join(filled)} FROM {alias}_t)"
     )
+
+
+def employer_key_sql(expr: str) -> str:
+    """SQL for the employer normal form of ``expr`` (lower case, one suffix, stripped)."""
+    low = f"lower({expr})"
+    branches = " ".join(
+        f"WHEN suffix({low}, {_lit(s)}) THEN left({low}, length({low}) - {len(s)})"
+        for s in EMPLOYER_SUFFIXES
+    )
+    return f"trim(CASE {branches} ELSE {low} END, {WS_SQL})"
+
+
+TOP_INDUSTRY_SQL = (
+    "CASE WHEN strpos(industry, ' -> ') > 0 "
+    "THEN left(industry, strpos(industry, ' -> ') - 1) ELSE industry END"
+)
