@@ -251,6 +251,11 @@ def near_duplicate_descriptions(
 
 HOLDOUT_MODULUS = 5
 
+# Hashed token space and optimizer iterations of the model. The gradient is a dense vector of
+# MODEL_FEATURES doubles per task, so this width, not the data size, sets the cost per iteration.
+MODEL_FEATURES = 1 << 15
+MODEL_ITERATIONS = 30
+
 
 def company_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, label, in_holdout, tokens, log_size): one row per non-null company id.
@@ -305,10 +310,10 @@ def acquisition_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = company_features(spark, tables_dir)
     pipeline = Pipeline(
         stages=[
-            HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=1 << 18, binary=True),
+            HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=MODEL_FEATURES, binary=True),
             VectorAssembler(inputCols=["hashed", "log_size"], outputCol="features"),
             LogisticRegression(
-                featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
+                featuresCol="features", labelCol="label", maxIter=MODEL_ITERATIONS, regParam=0.01,
                 elasticNetParam=0.0, standardization=False,
             ),
         ]
