@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.text import WHITESPACE
 from cohortlens.plans.common import acquired_slugs, company_outcomes, prepared
 from cohortlens.plans.reference_sql import prepared_cte
+from cohortlens.workspace import new_run_dir
 
 # Terms ---------------------------------------------------------------------------------------
 
@@ -253,8 +254,8 @@ HOLDOUT_MODULUS = 5
 
 # Hashed token space and optimizer iterations of the model. The gradient is a dense vector of
 # MODEL_FEATURES doubles per task, so this width, not the data size, sets the cost per iteration.
-MODEL_FEATURES = 1 << 15
-MODEL_ITERATIONS = 30
+MODEL_FEATURES = 1 << 14
+MODEL_ITERATIONS = 25
 
 
 def company_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,8 +302,9 @@ def company_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def acquisition_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a logistic regression on ids outside the holdout (id mod 5 != 0) and score every id
-    with its probability of being acquired."""
-    from pyspark.ml import Pipeline
+    with its probability of being acquired. The fitted pipeline is saved under the session's
+    shared folder."""
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import HashingTF, VectorAssembler
     from pyspark.ml.functions import vector_to_array
@@ -318,8 +320,12 @@ def acquisition_model(spark: SparkSession, tables_dir: str) -> DataFrame:
             ),
         ]
     )
-    model = pipeline.fit(features.where(~F.col("in_holdout")))
-    scored = model.transform(features)
+    fitted = pipeline.fit(features.where(~F.col("in_holdout")))
+    # The fitted model is kept in the run folder; scoring uses the stored copy, which carries no
+    # training summary (and so no reference to the training data) into the scoring tasks.
+    path = f"{new_run_dir(spark, 'acquisition_model')}/model"
+    fitted.write().save(path)
+    scored = PipelineModel.load(path).transform(features)
     return scored.select(
         "id", "label", "in_holdout",
         vector_to_array("probability")[1].cast("double").alias("p_acquired"),

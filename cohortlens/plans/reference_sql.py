@@ -46,6 +46,12 @@ def _trimmed(name: str) -> list[str]:
     return out
 
 
+def nulled_cte(name: str, alias: str | None = None) -> str:
+    """``alias AS (...)``: the table with tokens and NaN as NULL, nothing else changed."""
+    alias = alias or f"{name}_n"
+    return f"{alias} AS (SELECT {', '.join(_nulled(name))} FROM {name})"
+
+
 def prepared_cte(name: str, alias: str | None = None) -> str:
     """``alias AS (...)``: the table with tokens and NaN as NULL, then text stripped."""
     alias = alias or f"{name}_p"

@@ -5,8 +5,8 @@ backslash, line breaks kept inside quoted fields, NULL written as an empty unquo
 blank lines allowed between records.
 
 Every cell is read as text, bound to the declared schema by header name, and then typed:
-missing-value tokens become NULL in text columns, integer columns accept '12.0', and a value that
-does not parse is NULL rather than an error. A multi-line CSV file cannot be split, so
+a cell equal to a missing-value token becomes NULL, integer columns accept '12.0', and a value
+that does not parse is NULL rather than an error. A multi-line CSV file cannot be split, so
 parallelism is one task per file; exports should be written as many files.
 """
 
@@ -69,10 +69,8 @@ def read_csv(
         if field.name not in header:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        cell = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, StringType):
-            cols.append(F.when(~cell.isin(*tokens), cell).alias(field.name))
-        else:
-            cols.append(typed_from_text(cell, field.dataType).alias(field.name))
+        raw_cell = F.col(f"`{field.name}`")
+        cell = F.when(~raw_cell.isin(*tokens), raw_cell)
+        cols.append(typed_from_text(cell, field.dataType).alias(field.name))
     return rows.select(cols)
 
