@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, StringType
 
 # Ship these helpers to the Python workers by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,3 +49,18 @@ def is_not_nfc(c: Column | str) -> Column:
 def name_key(c: Column | str) -> Column:
     """Name normal form: NFKC, full case folding, inner whitespace runs as one space."""
     return _name_key_udf(F.col(c) if isinstance(c, str) else c)
+
+
+@F.pandas_udf(ArrayType(BooleanType()))
+def _not_nfc_many(cells: pd.Series) -> pd.Series:
+    return cells.map(lambda row: [v is not None and _changes_under_nfc(v) for v in row])
+
+
+def not_nfc_flags(cols: list[Column]) -> Column:
+    """array<boolean>: for each text column, whether its cell changes under NFC normalization.
+
+    One Python pass covers all columns of a row, and only non-ASCII cells are sent to it (ASCII
+    text is always in NFC); NULL cells give false.
+    """
+    non_ascii = [F.when(c.rlike("[^\\x00-\\x7F]"), c) for c in cols]
+    return _not_nfc_many(F.array(*non_ascii))

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.minhash import minhash_signature
 from cohortlens.functions.text import WHITESPACE
 from cohortlens.plans.common import acquired_slugs, company_outcomes, prepared
 from cohortlens.plans.reference_sql import prepared_cte
@@ -205,12 +206,6 @@ def shingle_sets(companies: DataFrame) -> DataFrame:
     )
 
 
-def minhash_signature(shingles: Column, n_hashes: int) -> Column:
-    """MinHash: for each of ``n_hashes`` seeded hash functions, the minimum over the set."""
-    seeds = F.sequence(F.lit(1), F.lit(n_hashes))
-    return F.transform(seeds, lambda s: F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, s))))
-
-
 def near_duplicate_descriptions(
     spark: SparkSession, tables_dir: str, threshold: float = 0.7
 ) -> DataFrame:
@@ -309,7 +304,11 @@ def acquisition_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.ml.feature import HashingTF, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    features = company_features(spark, tables_dir)
+    run = new_run_dir(spark, "acquisition_model")
+    # The feature table is written once to the shared folder: fitting and scoring both read it,
+    # and neither recomputes the joins behind it after a lost executor.
+    company_features(spark, tables_dir).write.parquet(f"{run}/features")
+    features = spark.read.parquet(f"{run}/features")
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=MODEL_FEATURES, binary=True),
@@ -323,7 +322,7 @@ def acquisition_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = pipeline.fit(features.where(~F.col("in_holdout")))
     # The fitted model is kept in the run folder; scoring uses the stored copy, which carries no
     # training summary (and so no reference to the training data) into the scoring tasks.
-    path = f"{new_run_dir(spark, 'acquisition_model')}/model"
+    path = f"{run}/model"
     fitted.write().save(path)
     scored = PipelineModel.load(path).transform(features)
     return scored.select(

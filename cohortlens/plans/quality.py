@@ -12,7 +12,7 @@ from pyspark.sql.types import FloatType, StringType
 
 from cohortlens.catalog import ALL_DATASETS, dataset
 from cohortlens.functions.text import is_blank, is_na_token, is_padded, website_host
-from cohortlens.functions.unicode import is_not_nfc, name_key
+from cohortlens.functions.unicode import name_key, not_nfc_flags
 from cohortlens.operators.tables import dataset_summary, filter_rows
 from cohortlens.plans.common import prepared
 from cohortlens.plans.ingest import cleaned_dataset
@@ -28,6 +28,9 @@ def _count(cond: F.Column) -> F.Column:
 
 def table_quality(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column of ``df`` with its null, token, padding, blank and non-NFC counts."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    nfc_index = {name: i for i, name in enumerate(text)}
+    flagged = df.withColumn("__not_nfc", not_nfc_flags([F.col(f"`{c}`") for c in text]))
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
@@ -38,7 +41,7 @@ def table_quality(df: DataFrame, table_name: str) -> DataFrame:
                 _count(is_na_token(c)).alias(f"{field.name}__n_na_token"),
                 _count(is_padded(c)).alias(f"{field.name}__n_padded"),
                 _count(is_blank(c)).alias(f"{field.name}__n_blank"),
-                _count(is_not_nfc(c)).alias(f"{field.name}__n_not_nfc"),
+                _count(F.col("__not_nfc")[nfc_index[field.name]]).alias(f"{field.name}__n_not_nfc"),
             ]
         elif isinstance(field.dataType, FloatType):
             aggs += [
@@ -49,7 +52,7 @@ def table_quality(df: DataFrame, table_name: str) -> DataFrame:
             ]
         else:
             aggs += [zero.alias(f"{field.name}__{k}") for k in QUALITY_COLUMNS[1:]]
-    wide = df.agg(*aggs)
+    wide = flagged.agg(*aggs)
     rows = F.explode(
         F.array(
             *[
