@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,24 @@ from cohortlens.workspace import exists, list_dirs
 
 DEFAULT_TIMEOUT_S = 900
 
+# State of joins, de-duplication and running aggregates is kept in RocksDB on executor disk rather
+# than in the JVM heap. The provider is recorded in a query's checkpoint when it first starts, so a
+# restarted query keeps whichever provider it began with.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start_with_state_store(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    previous = spark.conf.get(STATE_STORE_CONF, None)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+    try:
+        return start()
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE_CONF)
+        else:
+            spark.conf.set(STATE_STORE_CONF, previous)
+
 
 def drain(query: StreamingQuery, timeout_s: float = DEFAULT_TIMEOUT_S) -> StreamingQuery:
     """Wait for an ``availableNow`` query to process all input; raise if it fails or times out."""
@@ -37,25 +56,25 @@ def drain(query: StreamingQuery, timeout_s: float = DEFAULT_TIMEOUT_S) -> Stream
 
 
 def start_complete_memory(df: DataFrame, name: str, checkpoint: str) -> StreamingQuery:
-    return (
+    writer = (
         df.writeStream.format("memory")
         .queryName(name)
         .outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    return _start_with_state_store(df.sparkSession, writer.start)
 
 
 def start_append_table(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return (
+    writer = (
         df.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    return _start_with_state_store(df.sparkSession, writer.start)
 
 
 def read_append_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -71,13 +90,13 @@ def start_complete_table(df: DataFrame, path: str, checkpoint: str) -> Streaming
         # A replayed epoch rewrites its own folder, so a retry does not duplicate rows.
         batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id:020d}")
 
-    return (
+    writer = (
         df.writeStream.outputMode("complete")
         .foreachBatch(write_epoch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    return _start_with_state_store(df.sparkSession, writer.start)
 
 
 def read_complete_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -115,3 +115,11 @@ def test_kafka_subscription_options(spark):
 def test_unique_run_folders(spark):
     assert new_run_dir(spark, "x") != new_run_dir(spark, "x")
     assert uuid.UUID(new_run_dir(spark, "x").rsplit("-", 1)[1])
+
+
+def test_salted_join_makes_each_pair_once(spark, odd):
+    companies = cleaned_dataset(spark, odd, "companies")
+    founders = cleaned_dataset(spark, odd, "founders")
+    plain = rows_of(streams.founder_pairs(companies, founders))
+    salted = rows_of(streams.founder_pairs(companies, founders, salt_buckets=7))
+    assert same_multiset(plain, salted) and len(plain) > 0
