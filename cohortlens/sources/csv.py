@@ -12,15 +12,24 @@ parallelism is one task per file; exports should be written as many files.
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
 from collections.abc import Iterable
 
+import pandas as pd
+from pyspark import cloudpickle
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from cohortlens.catalog import dataset
 from cohortlens.functions.text import NA_TOKENS, strip_whitespace
 
+# Ship the parsing helpers to the Python workers by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def typed_from_text(c: Column, dtype: DataType) -> Column:
     """Convert a text cell to ``dtype`` without raising; '12.0' is a valid integer."""
@@ -43,7 +52,6 @@ def read_csv(
     na_tokens: Iterable[str] = NA_TOKENS,
 ) -> DataFrame:
     """Read dataset ``name`` from CSV file(s) at ``path`` into its declared, typed schema."""
-    ds = dataset(name)
     raw = (
         spark.read.option("header", True)
         .option("multiLine", multi_line)
@@ -53,24 +61,71 @@ def read_csv(
         .option("inferSchema", False)
         .csv(path if isinstance(path, str) else list(path))
     )
-    header = {c: c for c in raw.columns}
-    tokens = list(na_tokens)
-
     # A whitespace-only line between records parses as a row whose first cell is the
     # whitespace and whose other cells are NULL; such lines are blank lines, not records.
     first, rest = raw.columns[0], raw.columns[1:]
-    blank_line = (strip_whitespace(F.col(f"`{first}`")) == F.lit("")) & F.lit(True)
+    blank_line = strip_whitespace(F.col(f"`{first}`")) == F.lit("")
     for c in rest:
         blank_line = blank_line & F.col(f"`{c}`").isNull()
     rows = raw.where(~F.coalesce(blank_line, F.lit(False)))
+    return typed_rows(rows, name, na_tokens)
 
+
+def typed_rows(raw: DataFrame, name: str, na_tokens: Iterable[str] = NA_TOKENS) -> DataFrame:
+    """Bind text cells to dataset ``name``'s schema by column name and type them: a cell equal
+    to a missing-value token is NULL, a declared column absent from ``raw`` is NULL."""
+    ds = dataset(name)
+    tokens = list(na_tokens)
     cols = []
     for field in ds.schema.fields:
-        if field.name not in header:
+        if field.name not in raw.columns:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         raw_cell = F.col(f"`{field.name}`")
         cell = F.when(~raw_cell.isin(*tokens), raw_cell)
         cols.append(typed_from_text(cell, field.dataType).alias(field.name))
-    return rows.select(cols)
+    return raw.select(cols)
+
+
+def _parse_mixed(text: str, columns: list[str]) -> list[list[str | None]]:
+    reader = csv.reader(io.StringIO(text, newline=""), escapechar="\\", doublequote=True)
+    header = next(reader, None)
+    if header is None:
+        return []
+    position = {h: i for i, h in enumerate(header)}
+    picks = [position.get(c) for c in columns]
+    out = []
+    for record in reader:
+        if not record or (len(record) == 1 and not record[0].strip()):
+            continue
+        out.append([record[i] if i is not None and i < len(record) else None for i in picks])
+    return out
+
+
+def read_csv_mixed(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    *,
+    encoding: str = "utf-8",
+    na_tokens: Iterable[str] = NA_TOKENS,
+) -> DataFrame:
+    """Read CSV files that mix quoting styles: a quote inside a quoted field written either
+    doubled or backslash-escaped, and a delimiter outside quotes escaped by a backslash.
+
+    Spark's reader takes one escape character, so each file is parsed by Python's ``csv``
+    module inside ``mapInPandas``, one file per row of a binary-file scan. A multi-line CSV file
+    is one task either way; files are spread over tasks by size. Typing is as in ``read_csv``.
+    """
+    columns = dataset(name).columns
+    text_schema = StructType([StructField(c, StringType(), True) for c in columns])
+    files = spark.read.format("binaryFile").load(path).select("content")
+
+    def parse(batches):
+        for batch in batches:
+            for content in batch["content"]:
+                rows = _parse_mixed(bytes(content).decode(encoding), columns)
+                if rows:
+                    yield pd.DataFrame(rows, columns=columns, dtype=object)
 
+    return typed_rows(files.mapInPandas(parse, text_schema), name, na_tokens)
