@@ -20,7 +20,7 @@ from cohortlens.catalog import ALL_DATASETS, MAIN_DATASETS, dataset
 from cohortlens.operators.cleaning import clean
 from cohortlens.operators.json import decode_json, encode_json
 from cohortlens.plans.reference_sql import cleaned_cte
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_source
 from cohortlens.streaming.marks import LoadMarks
 from cohortlens.streaming.topics import FileTopics, KafkaTopics
 from cohortlens.workspace import new_run_dir
@@ -47,16 +47,20 @@ def kafka_store(spark: SparkSession, bootstrap_servers: str, marks_root: str, **
     return TopicStore(KafkaTopics(spark, bootstrap_servers, **kw), LoadMarks(spark, marks_root))
 
 
-def cleaned_dataset(spark: SparkSession, tables_dir: str, name: str, *, fill: bool = True) -> DataFrame:
-    """The rows a load publishes: the stored table, cleaned."""
-    return clean(read_table(spark, tables_dir, name), fill=fill)
+def cleaned_dataset(
+    spark: SparkSession, tables_dir: str, name: str, *, fill: bool = True, fmt: str = "parquet"
+) -> DataFrame:
+    """The rows a load publishes: the stored table (Parquet, or CSV with ``fmt="csv"``), cleaned."""
+    return clean(read_source(spark, tables_dir, name, fmt), fill=fill)
 
 
-def load_dataset(spark: SparkSession, tables_dir: str, name: str, store: TopicStore) -> int:
+def load_dataset(
+    spark: SparkSession, tables_dir: str, name: str, store: TopicStore, *, fmt: str = "parquet"
+) -> int:
     """Clean dataset ``name`` and publish it to its topic; return the number of rows published."""
     ds = dataset(name)
     observation = Observation()
-    rows = cleaned_dataset(spark, tables_dir, name).observe(
+    rows = cleaned_dataset(spark, tables_dir, name, fmt=fmt).observe(
         observation, F.count(F.lit(1)).alias("rows")
     )
     replace = isinstance(store.topics, FileTopics)
@@ -67,7 +71,12 @@ def load_dataset(spark: SparkSession, tables_dir: str, name: str, store: TopicSt
 
 
 def load_once(
-    spark: SparkSession, tables_dir: str, names: tuple[str, ...] | list[str], store: TopicStore
+    spark: SparkSession,
+    tables_dir: str,
+    names: tuple[str, ...] | list[str],
+    store: TopicStore,
+    *,
+    fmt: str = "parquet",
 ) -> list[tuple[str, int, bool]]:
     """Load each dataset unless a completed load of it exists: (dataset, rows, skipped) each."""
     for name in names:
@@ -77,7 +86,7 @@ def load_once(
         if store.marks.is_complete(name):
             report.append((name, 0, True))
         else:
-            report.append((name, load_dataset(spark, tables_dir, name, store), False))
+            report.append((name, load_dataset(spark, tables_dir, name, store, fmt=fmt), False))
     return report
 
 
@@ -145,9 +154,11 @@ def ingest_all_once(
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 
-def load_main_datasets(spark: SparkSession, tables_dir: str, store: TopicStore) -> list:
+def load_main_datasets(
+    spark: SparkSession, tables_dir: str, store: TopicStore, *, fmt: str = "parquet"
+) -> list:
     """The application's load step: seven datasets once each; badges is not loaded."""
-    return load_once(spark, tables_dir, MAIN_DATASETS, store)
+    return load_once(spark, tables_dir, MAIN_DATASETS, store, fmt=fmt)
 
 
 def json_roundtrip_companies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,3 +35,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The raw rows of one dataset, read from ``<tables_dir>/<name>.parquet``."""
     ds = dataset(name)
     return bind_schema(spark.read.parquet(table_path(tables_dir, name)), ds.schema)
+
+
+def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """The raw rows of one dataset from ``<source_dir>/<name>.<fmt>``: a Parquet table, or CSV in
+    the directory's export dialect (one file or a folder of headed part files)."""
+    if fmt == "parquet":
+        return read_table(spark, source_dir, name)
+    if fmt == "csv":
+        from cohortlens.sources.csv import read_csv
+
+        return read_csv(spark, f"{source_dir.rstrip('/')}/{name}.csv", name)
+    raise ValueError(f"unknown source format {fmt!r}; use 'parquet' or 'csv'")
