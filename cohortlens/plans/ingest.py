@@ -11,6 +11,7 @@ its partial output is replaced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,17 +78,35 @@ def load_once(
     store: TopicStore,
     *,
     fmt: str = "parquet",
+    parallelism: int = 4,
 ) -> list[tuple[str, int, bool]]:
-    """Load each dataset unless a completed load of it exists: (dataset, rows, skipped) each."""
+    """Load each dataset unless a completed load of it exists: (dataset, rows, skipped) each, in
+    the order given.
+
+    The loads are independent Spark jobs, so up to ``parallelism`` of them are submitted at once
+    from driver threads and share the cluster; each is marked complete only after its own publish
+    commits. If any load fails, the others still finish (and are marked), then the first error
+    is raised.
+    """
     for name in names:
         dataset(name)
-    report = []
-    for name in names:
-        if store.marks.is_complete(name):
-            report.append((name, 0, True))
-        else:
-            report.append((name, load_dataset(spark, tables_dir, name, store, fmt=fmt), False))
-    return report
+    pending = [n for n in names if not store.marks.is_complete(n)]
+
+    def load(name: str) -> int:
+        return load_dataset(spark, tables_dir, name, store, fmt=fmt)
+
+    published: dict[str, int] = {}
+    errors: list[BaseException] = []
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pending) or 1))) as pool:
+        futures = {name: pool.submit(load, name) for name in pending}
+        for name in pending:
+            try:
+                published[name] = futures[name].result()
+            except Exception as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return [(n, published[n], False) if n in published else (n, 0, True) for n in names]
 
 
 def read_published(spark: SparkSession, store: TopicStore, name: str) -> DataFrame:
