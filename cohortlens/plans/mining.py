@@ -17,7 +17,7 @@ from cohortlens.functions.minhash import minhash_signature
 from cohortlens.functions.text import WHITESPACE
 from cohortlens.plans.common import acquired_slugs, company_outcomes, prepared
 from cohortlens.plans.reference_sql import prepared_cte
-from cohortlens.workspace import new_run_dir
+from cohortlens.workspace import ensure_checkpoint_dir, new_run_dir
 
 # Terms ---------------------------------------------------------------------------------------
 
@@ -126,10 +126,13 @@ def connected_slugs(links: DataFrame, nodes: DataFrame, max_rounds: int = 10_000
 
     ``links`` holds distinct (hnid, slug) edges of the bipartite handle-slug graph, ``nodes``
     the distinct slugs. Each round moves the smallest label two hops (slug -> handle -> slug)
-    with two aggregations; rounds repeat until no label changes, and each round's labels are
-    checkpointed to the shared folder so the lineage stays one round long.
+    with two aggregations; rounds repeat until no label changes. The edges and each round's
+    labels are checkpointed to the shared folder, so no round rescans the input and the lineage
+    stays one round long.
     """
-    labels = nodes.select("slug", F.col("slug").alias("label"))
+    # The edges are read by every round: materialize them once instead of rescanning founders.
+    links = links.checkpoint()
+    labels = nodes.select("slug", F.col("slug").alias("label")).checkpoint()
     for _ in range(max_rounds):
         per_handle = links.join(labels, "slug").groupBy("hnid").agg(F.min("label").alias("label"))
         spread = links.join(per_handle, "hnid").select("slug", "label")
@@ -154,6 +157,7 @@ def connected_slugs(links: DataFrame, nodes: DataFrame, max_rounds: int = 10_000
 def founder_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per founder-listed slug: its network (smallest slug of the component), the network's
     size and how many of its slugs belong to an acquired company."""
+    ensure_checkpoint_dir(spark)
     founders = prepared(spark, tables_dir, "founders").where(F.col("company_slug").isNotNull())
     nodes = founders.select(F.col("company_slug").alias("slug")).distinct()
     links = (

@@ -22,6 +22,20 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the session's shared folder.
+
+    A SparkContext takes ``spark.checkpoint.dir`` only when it starts; when the setting was
+    given to a running session instead, the context gets a sub-folder of it here.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_dir(spark)}/cohortlens/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/cohortlens/{label}-{uuid.uuid4().hex}"
