@@ -230,6 +230,35 @@ def success_traits(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def success_traits_by_batch(
+    spark: SparkSession, tables_dir: str, min_companies: int = 5
+) -> DataFrame:
+    """Per (batch, trait, value): linked companies of that batch, acquired ones and the share.
+
+    Older batches are acquired more often, so a trait common in old batches looks successful
+    overall; comparing shares within one batch removes that effect. A company with rows in two
+    batches counts in both. Groups with fewer than ``min_companies`` companies are left out.
+    """
+    companies = prepared(spark, tables_dir, "companies")
+    batches = (
+        companies.where(F.col("id").isNotNull() & F.col("batch").isNotNull())
+        .select("id", "batch")
+        .distinct()
+    )
+    return (
+        trait_links(spark, tables_dir)
+        .join(company_outcomes(companies), "id")
+        .join(batches, "id")
+        .groupBy("batch", "trait", "value")
+        .agg(
+            F.count(F.lit(1)).alias("n_companies"),
+            F.sum(F.col("acquired").cast("int")).cast("bigint").alias("n_acquired"),
+        )
+        .where(F.col("n_companies") >= min_companies)
+        .withColumn("acquired_rate", rate("n_acquired", "n_companies"))
+    )
+
+
 def top_success_traits(
     spark: SparkSession, tables_dir: str, n: int = 20, min_companies: int = 30
 ) -> DataFrame:
@@ -345,3 +374,13 @@ SELECT CAST(row_number() OVER (ORDER BY acquired_rate DESC, n_companies DESC, tr
 FROM st WHERE n_companies >= 30
 ORDER BY rank LIMIT 20
 """
+
+SUCCESS_TRAITS_BY_BATCH_SQL = f"""
+WITH {_TRAIT_LINKS},
+bt AS (SELECT DISTINCT id, batch FROM c WHERE id IS NOT NULL AND batch IS NOT NULL)
+SELECT bt.batch, l.trait, l.value, count(*) AS n_companies,
+       sum(CASE WHEN o.acq THEN 1 ELSE 0 END) AS n_acquired,
+       sum(CASE WHEN o.acq THEN 1 ELSE 0 END) / count(*) AS acquired_rate
+FROM l JOIN o USING (id) JOIN bt USING (id)
+GROUP BY 1, 2, 3 HAVING count(*) >= 5
+"""
