@@ -2,7 +2,7 @@
 
     python -m cohortlens success_traits hdfs:///data/directory hdfs:///out/success_traits
 
-(or the same arguments after ``spark-submit --py-files cohortlens.zip -m cohortlens``). The
+(or ``spark-submit --py-files cohortlens.zip cohortlens/cli.py`` with the same arguments). The
 session comes from the environment (``spark-submit`` settings, ``spark-defaults.conf``); queries
 that publish topics or stream need ``spark.checkpoint.dir`` set to a shared folder.
 """
