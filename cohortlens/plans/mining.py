@@ -41,11 +41,16 @@ def description_terms_by_outcome(
     """Terms used by at least ``min_companies`` ids, with their acquired share and its lift over
     the share among all ids that have a term."""
     companies = prepared(spark, tables_dir, "companies")
-    flagged = company_terms(companies).join(company_outcomes(companies), "id")
-    per_id = flagged.select("id", "acquired").distinct()
-    base = per_id.agg(
-        F.count(F.lit(1)).alias("t"), F.sum(F.col("acquired").cast("int")).alias("a")
-    ).first()
+    outcomes = company_outcomes(companies)
+    flagged = company_terms(companies).join(outcomes, "id")
+    # Ids with at least one term, found by a regex match per row rather than a second extraction.
+    has_term = F.col("oneLiner").rlike(TERM_PATTERN) | F.col("longDescription").rlike(TERM_PATTERN)
+    with_terms = companies.where(F.col("id").isNotNull() & F.coalesce(has_term, F.lit(False)))
+    base = (
+        with_terms.select("id").distinct().join(outcomes, "id")
+        .agg(F.count(F.lit(1)).alias("t"), F.sum(F.col("acquired").cast("int")).alias("a"))
+        .first()
+    )
     base_rate = (base["a"] or 0) / base["t"] if base["t"] else None
     counts = (
         flagged.groupBy("term")
