@@ -76,6 +76,35 @@ def country_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def country_by_batch_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch and country (United States spellings unified): companies of the batch located
+    there, the batch's companies, and the share, to follow where cohorts come from over time.
+    A company in two countries counts in both, so shares in one batch may sum above 1."""
+    batches = (
+        prepared(spark, tables_dir, "companies")
+        .where(F.col("id").isNotNull() & F.col("batch").isNotNull())
+        .select("batch", "id")
+        .distinct()
+    )
+    sizes = batches.groupBy("batch").agg(F.count(F.lit(1)).alias("batch_companies"))
+    located = (
+        prepared(spark, tables_dir, "regions")
+        .where(F.col("id").isNotNull() & F.col("country").isNotNull())
+        .select("id", country_key("country").alias("country"))
+        .distinct()
+    )
+    return (
+        batches.join(located, "id")
+        .groupBy("batch", "country")
+        .agg(F.count(F.lit(1)).alias("n_companies"))
+        .join(sizes, "batch")
+        .select(
+            "batch", "country", "n_companies", "batch_companies",
+            (F.col("n_companies") / F.col("batch_companies")).alias("share"),
+        )
+    )
+
+
 def team_size_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per status value (NULL its own group): rows, ids, sized rows, min/max/mean team size."""
     rows = prepared(spark, tables_dir, "companies").where(F.col("id").isNotNull()).distinct()
@@ -384,3 +413,16 @@ SELECT bt.batch, l.trait, l.value, count(*) AS n_companies,
 FROM l JOIN o USING (id) JOIN bt USING (id)
 GROUP BY 1, 2, 3 HAVING count(*) >= 5
 """
+
+COUNTRY_BY_BATCH_SHIFT_SQL = f"""
+WITH {_C}, {prepared_cte("regions", "r")},
+b AS (SELECT DISTINCT batch, id FROM c WHERE id IS NOT NULL AND batch IS NOT NULL),
+s AS (SELECT batch, count(*) AS batch_companies FROM b GROUP BY batch),
+l AS (SELECT DISTINCT id, CASE WHEN lower(country) IN ('usa', 'us', 'u.s.',
+        'united states of america', 'united states') THEN 'United States' ELSE country END AS country
+      FROM r WHERE id IS NOT NULL AND country IS NOT NULL)
+SELECT b.batch, l.country, count(*) AS n_companies, any_value(s.batch_companies) AS batch_companies,
+       count(*) / any_value(s.batch_companies) AS share
+FROM b JOIN l USING (id) JOIN s USING (batch)
+GROUP BY 1, 2
+"""
