@@ -8,6 +8,8 @@ from cohortlens.streaming.sinks import (
     start_append_table,
     start_complete_memory,
     start_complete_table,
+    stateful_stream_settings,
+    state_partitions,
 )
 from cohortlens.streaming.topics import FileTopics, KafkaTopics
 
@@ -21,4 +23,6 @@ __all__ = [
     "start_append_table",
     "start_complete_memory",
     "start_complete_table",
+    "state_partitions",
+    "stateful_stream_settings",
 ]

@@ -8,12 +8,15 @@
   folder of that batch; ``read_complete_table`` returns the latest committed one.
 - ``drain``: run until every available message is processed (``availableNow``), then return; a
   stream that does not finish in time is stopped and reported as an error.
+- ``stateful_stream_settings``: RocksDB state and a bounded state partition count, held from a
+  stream's start until its drain.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,18 +31,36 @@ DEFAULT_TIMEOUT_S = 900
 # restarted query keeps whichever provider it began with.
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _start_with_state_store(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
-    previous = spark.conf.get(STATE_STORE_CONF, None)
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+SHUFFLE_PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a new stream's state: the session's shuffle partitions, but no more than the
+    cluster's cores. State partitions are fixed when a stream first starts (adaptive execution
+    cannot merge them), and each one opens its own state stores every micro-batch, so a count
+    far above the cores only adds per-partition overhead."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS_CONF))
+    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def stateful_stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Session settings for starting and draining a stateful stream: RocksDB state, and
+    ``state_partitions`` shuffle partitions. A stream copies the session's settings on its own
+    thread after it starts, so they stay in place until the stream has drained; a restarted
+    stream keeps the values recorded in its checkpoint."""
+    settings = {STATE_STORE_CONF: ROCKSDB_PROVIDER, SHUFFLE_PARTITIONS_CONF: str(state_partitions(spark))}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        return start()
+        yield
     finally:
-        if previous is None:
-            spark.conf.unset(STATE_STORE_CONF)
-        else:
-            spark.conf.set(STATE_STORE_CONF, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def drain(query: StreamingQuery, timeout_s: float = DEFAULT_TIMEOUT_S) -> StreamingQuery:
@@ -63,7 +84,7 @@ def start_complete_memory(df: DataFrame, name: str, checkpoint: str) -> Streamin
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    return _start_with_state_store(df.sparkSession, writer.start)
+    return writer.start()
 
 
 def start_append_table(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
@@ -74,7 +95,7 @@ def start_append_table(df: DataFrame, path: str, checkpoint: str) -> StreamingQu
         .outputMode("append")
         .trigger(availableNow=True)
     )
-    return _start_with_state_store(df.sparkSession, writer.start)
+    return writer.start()
 
 
 def read_append_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -96,7 +117,7 @@ def start_complete_table(df: DataFrame, path: str, checkpoint: str) -> Streaming
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    return _start_with_state_store(df.sparkSession, writer.start)
+    return writer.start()
 
 
 def read_complete_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
