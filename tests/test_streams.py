@@ -123,3 +123,21 @@ def test_salted_join_makes_each_pair_once(spark, odd):
     plain = rows_of(streams.founder_pairs(companies, founders))
     salted = rows_of(streams.founder_pairs(companies, founders, salt_buckets=7))
     assert same_multiset(plain, salted) and len(plain) > 0
+
+
+def test_state_partitions_bounded_by_cores(spark):
+    from cohortlens.streaming import state_partitions, stateful_stream_settings
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        assert state_partitions(spark) == min(200, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        assert state_partitions(spark) == min(3, spark.sparkContext.defaultParallelism)
+        with stateful_stream_settings(spark):
+            assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith(
+                "RocksDBStateStoreProvider"
+            )
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
