@@ -147,3 +147,10 @@ def test_employer_key_and_website_host(spark):
     assert [r.h for r in hosts.select(website_host("w").alias("h")).collect()] == [
         "a.example", "a.example", "a.example", "b.test",
     ]
+
+
+def test_decode_keeps_corrupt_text_when_asked(spark):
+    # Made-up malformed message for the test.
+    msgs = spark.createDataFrame([("oops",), ('{"id":2,"tag":"x"}',)], "value string")
+    out = [tuple(r) for r in decode_json(msgs, TAGS, corrupt_column="_bad").collect()]
+    assert out == [(None, None, "oops"), (2, "x", None)]

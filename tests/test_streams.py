@@ -110,6 +110,9 @@ def test_kafka_subscription_options(spark):
     assert opts["minPartitions"] == "64"
     with pytest.raises(ValueError):
         topics.publish(spark.createDataFrame([("x",)], "value string"), "t", replace=True)
+    reader = KafkaTopics(spark, "broker:9092", options={"kafka.security.protocol": "SSL"})
+    assert kafka_options(reader, "t")["kafka.security.protocol"] == "SSL"
+    assert "minPartitions" not in kafka_options(reader, "t")
 
 
 def test_unique_run_folders(spark):
