@@ -69,3 +69,17 @@ def test_main_skips_badges_and_is_repeatable(spark, sf0001):
     again = rows_of(run_main(spark, sf0001, store))
     assert first == again and len(first) == 10
     assert read_published(spark, store, "companies").count() == counts
+
+
+@pytest.mark.parametrize("name", ALL_DATASETS)
+def test_published_rows_are_distinct_and_filled(spark, odd, name):
+    from pyspark.sql import functions as F
+
+    rows = cleaned_dataset(spark, odd, name)
+    total = rows.count()
+    assert total == rows.distinct().count()
+    any_null = None
+    for c in rows.columns:
+        cond = F.col(c).isNull()
+        any_null = cond if any_null is None else any_null | cond
+    assert rows.where(any_null).count() == 0
