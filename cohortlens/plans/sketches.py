@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.text import employer_key
 from cohortlens.plans.common import prepared
 from cohortlens.plans.reference_sql import employer_key_sql, prepared_cte
+from cohortlens.workspace import ensure_checkpoint_dir
 
 # HLL sketch sizes (log2 of the number of buckets). 2^14 buckets keep the relative standard
 # error near 0.8%; 2^16 near 0.4%. Small cardinalities are counted exactly by the sketch.
@@ -35,9 +36,11 @@ def approx_top_prior_employers(
     Counts are exact: a per-employer count aggregates partially before its shuffle, so even the
     hot employer costs one row per task, and an exact count meets any error bound.
     """
+    ensure_checkpoint_dir(spark)
     rows = prepared(spark, tables_dir, "prior_companies").where(F.col("company").isNotNull())
-    total = rows.count()
-    counts = rows.groupBy("company").agg(F.count(F.lit(1)).alias("est_rows"))
+    # One scan of the table: the per-employer counts are checkpointed, and the total is their sum.
+    counts = rows.groupBy("company").agg(F.count(F.lit(1)).alias("est_rows")).checkpoint()
+    total = counts.agg(F.sum("est_rows")).first()[0] or 0
     return counts.where(F.col("est_rows") >= F.lit(share * total))
 
 
