@@ -41,15 +41,26 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/cohortlens/{label}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, *, by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
     The written table cuts the lineage, is computed only once however often it is read, and
-    survives lost executors.
+    survives lost executors. With ``by``, its rows are dealt into buckets by that column, so that
+    later joins on the column don't shuffle this table again.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    if by is None:
+        df.write.option("compression", "zstd").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"stored_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, by).write.bucketBy(buckets, by)
+    writer.option("compression", "zstd").option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    # The catalog entry is only needed to resolve the buckets; the files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def _path(spark: SparkSession, path: str):
