@@ -83,7 +83,7 @@ def _without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, the text that is left, ``n_lines`` and ``n_removed``."""
-    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text")), "texts")
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text")), "texts", by="row")
     found = texts.select("row", "text").mapInArrow(_fingerprint_rows, "mark bigint, row bigint, first int, around array<bigint>")
     repeated = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("mark"))).where("n > 1")
     # Each run of lines around a repeated fingerprint, with its place in the reading order.

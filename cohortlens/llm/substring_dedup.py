@@ -35,7 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_BYTES = 100
 ANCHOR_BYTES = 24
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _SYMBOL = 4
 _NO_ID = -(1 << 63)
 _PLACE = np.uint64((1 << 20) - 1)
@@ -125,7 +125,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every anchor of every text, with a hash of the text around it."""
     for batch in batches:
         parts = []
-        for row, text in zip(batch.column("row").to_pylist(), batch.column("data")):
+        for row, place, text in zip(batch.column("row").to_pylist(), batch.column("place").to_pylist(), batch.column("data")):
             text = np.frombuffer(text.as_buffer(), dtype=np.uint8)
             anchor, first, last = anchors(text)
             if len(anchor):
@@ -133,9 +133,9 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.cumsum((text.astype(np.uint64) + np.uint64(1)) * _powers(_STEP, len(text)), out=sums[1:])
                 around = (sums[last + MIN_BYTES] - sums[first]) * _powers(pow(_STEP, -1, 1 << 64), len(text))[first]
                 around = mix(around + (last - first).astype(np.uint64))
-                parts.append((anchor.view(np.int64), around.view(np.int64), np.full(len(anchor), row), first, last))
+                parts.append((anchor.view(np.int64), around.view(np.int64), np.full(len(anchor), row), np.full(len(anchor), place), first, last))
         if parts:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=["anchor", "around", "row", "first", "last"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=["anchor", "around", "row", "place", "first", "last"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,28 +209,26 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     runs) and ``kept``, the remaining bytes. A cut may fall inside a character."""
     text = F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8")
     place = F.coalesce(F.col(id_column).cast("bigint"), F.lit(_NO_ID))
-    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("bigint").alias("id"), place.alias("place"), text.alias("data")), "texts")
+    texts = stored(
+        docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("bigint").alias("id"), place.alias("place"), text.alias("data")),
+        "texts",
+        by="row",
+    )
 
-    found = texts.select("row", "data").mapInArrow(_anchor_rows, "anchor bigint, around bigint, row bigint, first bigint, last bigint")
+    found = texts.select("row", "place", "data").mapInArrow(_anchor_rows, "anchor bigint, around bigint, row bigint, place bigint, first bigint, last bigint")
+    # Of equal surroundings only the earliest is compared further, and only if the anchor has others;
+    # the later ones repeat it in full. All this takes one shuffle by anchor.
+    alike, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
     repeated = stored(
-        found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("n > 1").drop("n").join(texts.select("row", "place"), "row"),
+        found.withColumn("n", F.count(F.lit(1)).over(alike)).where("n > 1")
+        .withColumn("varied", F.min("around").over(alike) != F.max("around").over(alike))
+        .withColumn("earliest", F.min(F.struct("place", "row", "first")).over(same) == F.struct("place", "row", "first"))
+        .where("varied OR NOT earliest")
+        .select(F.when(F.col("earliest"), F.col("anchor")).alias("anchor"), "row", "first", "last"),
         "repeated-anchors",
     )
-    # Of equal surroundings only the earliest is compared further; the others repeat it in full.
-    surroundings = stored(
-        repeated.groupBy("anchor", "around").agg(F.min(F.struct("place", "row", "first", "last")).alias("earliest")),
-        "anchor-surroundings",
-    )
-    copies = (
-        repeated.join(surroundings, ["anchor", "around"])
-        .where("row != earliest.row OR first != earliest.first")
-        .select("row", F.col("first").alias("start"), (F.col("last") + MIN_BYTES).alias("end"))
-    )
-    varied = surroundings.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    wanted = (
-        surroundings.join(varied, "anchor")
-        .groupBy("earliest.row").agg(F.collect_list(F.struct("anchor", "earliest.first", "earliest.last")).alias("wanted"))
-    )
+    copies = repeated.where("anchor IS NULL").select("row", F.col("first").alias("start"), (F.col("last") + MIN_BYTES).alias("end"))
+    wanted = repeated.where("anchor IS NOT NULL").groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("wanted"))
     parts = texts.join(wanted, "row").select("row", "place", "data", "wanted").mapInArrow(_cut, "anchor bigint, place bigint, row bigint, first bigint, part binary")
     compared = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "row bigint, start bigint, end bigint")
 
