@@ -8,9 +8,9 @@ Two documents are linked when the Jaccard similarity of their sets of five-word
    twos. Every combination of a single and a double is the key of one table, so ``SINGLES *
    DOUBLES`` tables of three minhashes cost little more than a square root of the hashing. Two
    sets at the threshold share no key once in about 10,000 cases, and closer ones far more rarely.
-3. In each bucket, every document is first compared with one centre. Links found this way join most
-   copies into components. Then all remaining pairs of a bucket that lie in different components
-   are compared too, so no link that could join components is missed, while the pairs within a
+3. In each bucket, every document is first compared with one centre, then with ``CENTRES`` more from
+   other components. Links found this way join most copies into components. Then all remaining
+   pairs of a bucket that lie in different components are compared too, so no link that could join components is missed, while the pairs within a
    large group of copies are never formed.
 4. Every link is confirmed on the two full shingle sets.
 
@@ -40,9 +40,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_PERCENT = 75
 SINGLES = 7
 DOUBLES = 12
+CENTRES = (1, 4)
 
-# Two linked sets agree in fewer than this many of all 31 minhashes about once in 100,000 cases.
-LEAST_AGREEMENT = 12
+# Two linked sets agree in fewer than this many of all 31 minhashes about once in 10,000 cases.
+LEAST_AGREEMENT = 14
 
 
 def minhashes(shingles: np.ndarray, n: int = SINGLES + 2 * DOUBLES) -> np.ndarray:
@@ -99,11 +100,13 @@ def _like_sizes(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= MIN_PERCENT * F.greatest(a, b)
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def _agree(a: str, b: str) -> Column:
+    """Two linked sets have many equal minhashes."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) >= LEAST_AGREEMENT
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (a, b) that are linked, judged on their full sets."""
-    sketch = lambda side: nodes.select(F.col("node").alias(side), F.col("minhashes").alias(f"m{side}"))
-    agreement = F.size(F.filter(F.zip_with("ma", "mb", lambda x, y: x == y), lambda same: same))
-    likely = pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(agreement >= LEAST_AGREEMENT).select("a", "b")
     full = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"s{side}"))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,10 +118,34 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame
                 linked.append(100 * shared >= MIN_PERCENT * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, type=pa.bool_()))
 
-    compared = likely.join(full("a"), "a").join(full("b"), "b").select("a", "b", "sa", "sb")
+    compared = pairs.join(full("a"), "a").join(full("b"), "b").select("a", "b", "sa", "sb")
     return compared.mapInArrow(confirm, "a bigint, b bigint")
 
 
+def _pairs_with_centres(member: DataFrame, n_centres: int) -> DataFrame:
+    """Each document of a bucket with a few centres from other components. The centres are the first
+    in ``n_centres`` random orders of all documents, so a group has few of them over all buckets."""
+    orders = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("order"), "node", "n", "component")).alias(f"c{k}") for k in range(n_centres)]
+    centres = member.groupBy("key").agg(*orders).select("key", F.explode(F.array_distinct(F.array(*[f"c{k}" for k in range(n_centres)]))).alias("c"))
+    both = member.join(centres, "key").where((F.col("component") != F.col("c.component")) & _like_sizes("n", "c.n"))
+    return both.select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct()
+
+
+def _all_pairs(member: DataFrame, nodes: DataFrame) -> DataFrame:
+    """All pairs of a bucket from different components that can be linked."""
+    member = member.join(nodes.select("node", "minhashes"), "node")
+    side = lambda s: member.select("key", F.col("node").alias(s), F.col("n").alias(f"n{s}"), F.col("component").alias(f"c{s}"), F.col("minhashes").alias(f"m{s}"))
+    apart = (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _like_sizes("na", "nb") & _agree("ma", "mb")
+    return side("a").join(side("b"), "key").where(apart).select("a", "b").distinct()
+
+
+def _mixed_buckets(shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """The buckets that hold documents of several components."""
+    member = shared.join(joined, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
+    mixed = member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return member.join(mixed.select("key"), "key")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, ``text_key`` (hash of the text), ``n_shingles``,
     ``component_id`` (smallest id of its component) and ``kept`` (the row has that id)."""
@@ -133,11 +160,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     bucket = Window.partitionBy("key")
     entries = nodes.select("node", F.col("n_shingles").alias("n"), F.explode(_table_keys()).alias("key"))
     shared = stored(
-        entries.withColumn("centre", F.min(F.struct("node", "n")).over(bucket))
-        .withColumn("last", F.max("node").over(bucket))
-        .where("centre.node != last")
-        .select("key", "node", "n", F.col("centre.node").alias("centre"), F.col("centre.n").alias("centre_n")),
-        "shared-buckets",
+        entries.withColumn("size", F.count(F.lit(1)).over(bucket)).where("size > 1").select("key", "node", "n"), "shared-buckets"
     )
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,21 +172,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = _keyed(docs, id_column, text_column).join(involved, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key")))
     sets = stored(texts.select("node", "text").mapInArrow(to_sets, "node bigint, shingles binary"), "shingle-sets")
 
-    starred = shared.where("node != centre").where(_like_sizes("n", "centre_n")).select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_confirmed(starred, nodes, sets), "links")
-
-    joined = connected_components(links)
-    member = shared.join(joined, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
-    mixed = member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    member = stored(member.join(mixed, "key"), "mixed-buckets")
-    side = lambda s: member.select("key", F.col("node").alias(s), F.col("n").alias(f"n{s}"), F.col("component").alias(f"c{s}"))
-    apart = (
-        side("a").join(side("b"), "key").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _like_sizes("na", "nb"))
-        .select("a", "b").distinct()
-    )
-    links = links.unionAll(stored(_confirmed(apart, nodes, sets), "links"))
+    links, joined, member = None, None, shared.withColumn("component", F.col("node"))
+    for centres in (*CENTRES, None):
+        pairs = _pairs_with_centres(member, centres) if centres else _all_pairs(member, nodes)
+        found = stored(_confirmed(pairs, sets), "links")
+        links = found if links is None else links.unionAll(found)
+        joined = connected_components(links)
+        if centres:
+            member = stored(_mixed_buckets(shared, joined), "mixed-buckets")
 
-    groups = classes.join(connected_components(links), "node", "left").select("digest", "n_shingles", "first_id", F.coalesce("component", "node").alias("component"))
+    groups = classes.join(joined, "node", "left").select("digest", "n_shingles", "first_id", F.coalesce("component", "node").alias("component"))
     named = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = groups.join(named, "component").select("digest", "n_shingles", "component_id")
     found = signed.join(groups, ["digest", "n_shingles"], "left")
