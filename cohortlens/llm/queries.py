@@ -26,7 +26,7 @@ from cohortlens.llm import (
 from cohortlens.workspace import stored
 
 SHARDS = 40
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -12,8 +12,15 @@ from cohortlens.llm import packing, sharding
 from cohortlens.llm.queries import tokenizer_file
 
 
-def test_tokens_and_places(documents, corpus, repeated_rows, no_documents):
-    tokenizer = Tokenizer.from_file(tokenizer_file())
+@pytest.fixture(scope="module")
+def tokenizer():
+    """The same vocabulary in another library, to compare with."""
+    other = Tokenizer.from_file(tokenizer_file().replace(".tiktoken", ".json"))
+    other.encode_special_tokens = True
+    return other
+
+
+def test_tokens_and_places(tokenizer, documents, corpus, repeated_rows, no_documents):
     expected = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for i, t, *_ in corpus}
     found, places = defaultdict(dict), defaultdict(list)
     for r in packing.pack(documents, tokenizer_file()).collect():
@@ -31,10 +38,10 @@ def test_tokens_and_places(documents, corpus, repeated_rows, no_documents):
 
 
 @pytest.mark.parametrize("text", ["a  b", "a   b", " a", "a ", "a  ", "\n a", "a \n b", "a\n  b", "it's 5 o'clock  ", "x <|endoftext|> y", "日本 語 é", "\u00a0 a \u2003 b", " ", "   "])
-def test_words_give_the_same_ids_as_whole_texts(text):
-    with open(tokenizer_file(), encoding="utf-8") as f:
+def test_words_give_the_same_ids_as_whole_texts(tokenizer, text):
+    with open(tokenizer_file(), "rb") as f:
         cached = packing.WordCachedTokenizer(f.read())
-    whole = cached.tokenizer.encode(text, add_special_tokens=False).ids
+    whole = tokenizer.encode(text, add_special_tokens=False).ids
     assert memoryview(cached.encode([text])[0]).cast("I").tolist() == whole
 
 
