@@ -115,69 +115,69 @@ def read_published(spark: SparkSession, store: TopicStore, name: str) -> DataFra
     return decode_json(store.topics.read(ds.topic), ds.schema)
 
 
-def _ingest_and_read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _ingest_and_read(spark: SparkSession, tables_dir: str, name: str, *, fmt: str = "parquet") -> DataFrame:
     store = file_store(spark, new_run_dir(spark, f"ingest_{name}"))
-    load_dataset(spark, tables_dir, name, store)
+    load_dataset(spark, tables_dir, name, store, fmt=fmt)
     return read_published(spark, store, name)
 
 
-def ingest_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_companies(spark: SparkSession, tables_dir: str, *, fmt: str = "parquet") -> DataFrame:
     """Load companies into a fresh topic store and return the published rows."""
-    return _ingest_and_read(spark, tables_dir, "companies")
+    return _ingest_and_read(spark, tables_dir, "companies", fmt=fmt)
 
 
-def ingest_founders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_founders(spark: SparkSession, tables_dir: str, *, fmt: str = "parquet") -> DataFrame:
     """Load founders into a fresh topic store and return the published rows."""
-    return _ingest_and_read(spark, tables_dir, "founders")
+    return _ingest_and_read(spark, tables_dir, "founders", fmt=fmt)
 
 
-def ingest_industries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_industries(spark: SparkSession, tables_dir: str, *, fmt: str = "parquet") -> DataFrame:
     """Load industries into a fresh topic store and return the published rows."""
-    return _ingest_and_read(spark, tables_dir, "industries")
+    return _ingest_and_read(spark, tables_dir, "industries", fmt=fmt)
 
 
-def ingest_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_regions(spark: SparkSession, tables_dir: str, *, fmt: str = "parquet") -> DataFrame:
     """Load regions into a fresh topic store and return the published rows."""
-    return _ingest_and_read(spark, tables_dir, "regions")
+    return _ingest_and_read(spark, tables_dir, "regions", fmt=fmt)
 
 
-def ingest_badges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_badges(spark: SparkSession, tables_dir: str, *, fmt: str = "parquet") -> DataFrame:
     """Load badges into a fresh topic store and return the published rows."""
-    return _ingest_and_read(spark, tables_dir, "badges")
+    return _ingest_and_read(spark, tables_dir, "badges", fmt=fmt)
 
 
-def ingest_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_tags(spark: SparkSession, tables_dir: str, *, fmt: str = "parquet") -> DataFrame:
     """Load tags into a fresh topic store and return the published rows."""
-    return _ingest_and_read(spark, tables_dir, "tags")
+    return _ingest_and_read(spark, tables_dir, "tags", fmt=fmt)
 
 
-def ingest_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_schools(spark: SparkSession, tables_dir: str, *, fmt: str = "parquet") -> DataFrame:
     """Load schools into a fresh topic store and return the published rows."""
-    return _ingest_and_read(spark, tables_dir, "schools")
+    return _ingest_and_read(spark, tables_dir, "schools", fmt=fmt)
 
 
-def ingest_prior_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_prior_companies(spark: SparkSession, tables_dir: str, *, fmt: str = "parquet") -> DataFrame:
     """Load prior employers into a fresh topic store and return the published rows."""
-    return _ingest_and_read(spark, tables_dir, "prior_companies")
+    return _ingest_and_read(spark, tables_dir, "prior_companies", fmt=fmt)
 
 
 def ingest_all_once(
-    spark: SparkSession, tables_dir: str, store: TopicStore | None = None
+    spark: SparkSession, tables_dir: str, store: TopicStore | None = None, *, fmt: str = "parquet"
 ) -> DataFrame:
     """Load all eight datasets, each unless already complete in ``store`` (fresh by default).
 
     Returns one row per dataset: rows published, and whether the load was skipped.
     """
     store = store or file_store(spark, new_run_dir(spark, "ingest_all"))
-    report = load_once(spark, tables_dir, ALL_DATASETS, store)
+    report = load_once(spark, tables_dir, ALL_DATASETS, store, fmt=fmt)
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 
 def load_main_datasets(
     spark: SparkSession, tables_dir: str, store: TopicStore, *, fmt: str = "parquet"
 ) -> list:
-    """The application's load step: seven datasets once each; badges is not loaded."""
-    return load_once(spark, tables_dir, MAIN_DATASETS, store, fmt=fmt)
+    """The application's load step: seven datasets once each, in order; badges is not loaded."""
+    return load_once(spark, tables_dir, MAIN_DATASETS, store, fmt=fmt, parallelism=1)
 
 
 def json_roundtrip_companies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from cohortlens.streaming.sinks import (
     start_append_table,
     start_complete_memory,
     start_complete_table,
-    stateful_stream_settings,
-    state_partitions,
+    stream_session,
 )
 from cohortlens.streaming.topics import FileTopics, KafkaTopics
 
@@ -23,6 +22,5 @@ __all__ = [
     "start_append_table",
     "start_complete_memory",
     "start_complete_table",
-    "state_partitions",
-    "stateful_stream_settings",
+    "stream_session",
 ]

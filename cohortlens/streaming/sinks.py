@@ -6,17 +6,14 @@
   without losing or repeating rows.
 - ``start_complete_table``: complete-mode results of any size, written per micro-batch to a Parquet
   folder of that batch; ``read_complete_table`` returns the latest committed one.
-- ``drain``: run until every available message is processed (``availableNow``), then return; a
-  stream that does not finish in time is stopped and reported as an error.
-- ``stateful_stream_settings``: RocksDB state and a bounded state partition count, held from a
-  stream's start until its drain.
+- ``drain``: run until every available message is processed (``availableNow``), then return. A
+  time limit is optional; a stream that exceeds it is stopped and reported as an error.
+- ``stream_session``: a session of its own for each stream, with RocksDB state.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,8 +21,6 @@ from pyspark.sql.types import StructType
 
 from cohortlens.workspace import exists, list_dirs
 
-DEFAULT_TIMEOUT_S = 900
-
 # State of joins, de-duplication and running aggregates is kept in RocksDB on executor disk rather
 # than in the JVM heap. The provider is recorded in a query's checkpoint when it first starts, so a
 # restarted query keeps whichever provider it began with.
@@ -34,39 +29,28 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 SHUFFLE_PARTITIONS_CONF = "spark.sql.shuffle.partitions"
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a new stream's state: the session's shuffle partitions, but no more than the
-    cluster's cores. State partitions are fixed when a stream first starts (adaptive execution
-    cannot merge them), and each one opens its own state stores every micro-batch, so a count
-    far above the cores only adds per-partition overhead."""
-    configured = int(spark.conf.get(SHUFFLE_PARTITIONS_CONF))
-    return max(1, min(configured, spark.sparkContext.defaultParallelism))
-
-
-@contextmanager
-def stateful_stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Session settings for starting and draining a stateful stream: RocksDB state, and
-    ``state_partitions`` shuffle partitions. A stream copies the session's settings on its own
-    thread after it starts, so they stay in place until the stream has drained; a restarted
-    stream keeps the values recorded in its checkpoint."""
-    settings = {STATE_STORE_CONF: ROCKSDB_PROVIDER, SHUFFLE_PARTITIONS_CONF: str(state_partitions(spark))}
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session of its own for one stream, with the settings of ``spark`` and RocksDB state.
+
+    A stream copies its session's settings on a thread of its own after it starts; a separate
+    session keeps them apart from other streams and queries. State partitions are fixed when a
+    stream first starts: ``state_partitions``, or else the session's shuffle partitions.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+    if state_partitions:
+        own.conf.set(SHUFFLE_PARTITIONS_CONF, str(state_partitions))
+    return own
 
 
-def drain(query: StreamingQuery, timeout_s: float = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to process all input; raise if it fails or times out."""
+def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to process all input, without a limit unless one is given;
+    raise if it fails or exceeds the limit."""
     try:
-        finished = query.awaitTermination(timeout_s)
+        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() is None
     except Exception:
         query.stop()
         raise

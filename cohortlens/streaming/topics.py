@@ -13,6 +13,8 @@ so a retried publish can repeat messages there; ``replace`` is not available on
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.workspace import make_dirs
@@ -25,6 +27,12 @@ class FileTopics:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def in_session(self, spark: SparkSession):
+        """The same topics, read through another session."""
+        other = copy.copy(self)
+        other.spark = spark
+        return other
+
     def path(self, topic: str) -> str:
         return f"{self.root}/{topic}"
 
@@ -47,8 +55,11 @@ class FileTopics:
         """Stream the topic from its first message. Files deleted underneath the stream are
         skipped unless ``fail_on_data_loss``."""
         make_dirs(self.spark, self.path(topic))
-        reader = self.spark.readStream.format("text").option(
-            "ignoreMissingFiles", str(not fail_on_data_loss).lower()
+        reader = (
+            self.spark.readStream.format("text")
+            .option("ignoreMissingFiles", str(not fail_on_data_loss).lower())
+            # By default, files older than a week are skipped; a copied topic keeps its old dates.
+            .option("maxFileAge", "36500d")
         )
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -75,6 +86,12 @@ class KafkaTopics:
         self.min_partitions = min_partitions
         self.options = dict(options or {})
 
+    def in_session(self, spark: SparkSession):
+        """The same topics, read through another session."""
+        other = copy.copy(self)
+        other.spark = spark
+        return other
+
     def _common(self) -> dict[str, str]:
         opts = {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
         if self.min_partitions:
@@ -107,21 +124,21 @@ class KafkaTopics:
         self,
         topic: str,
         *,
-        max_files_per_trigger: int | None = None,
+        max_offsets_per_trigger: int | None = None,
         fail_on_data_loss: bool = False,
     ) -> DataFrame:
+        """Stream the topic from its first message, at most ``max_offsets_per_trigger`` messages a
+        micro-batch."""
         reader = (
             self.spark.readStream.format("kafka")
-            .options(**self._common())
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
+            .options(**kafka_options(self, topic))
             .option("failOnDataLoss", str(fail_on_data_loss).lower())
         )
-        if max_files_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", int(max_files_per_trigger))
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
         return reader.load().selectExpr("CAST(value AS STRING) AS value")
 
 
 def kafka_options(topics: KafkaTopics, topic: str) -> dict[str, str]:
-    """The reader options a Kafka subscription uses, for inspection."""
+    """The reader options of a Kafka subscription."""
     return {**topics._common(), "subscribe": topic, "startingOffsets": "earliest"}

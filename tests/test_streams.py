@@ -3,6 +3,9 @@ order of the two topics, and a stop and restart from the checkpoint in between."
 
 from __future__ import annotations
 
+import inspect
+import os
+import time
 import uuid
 
 import pytest
@@ -13,6 +16,7 @@ from cohortlens.operators import encode_json
 from cohortlens.plans import streams
 from cohortlens.plans.ingest import cleaned_dataset, file_store
 from cohortlens.streaming import KafkaTopics
+from cohortlens.streaming import drain, stream_session
 from cohortlens.streaming.topics import kafka_options
 from cohortlens.workspace import new_run_dir
 from tests.conftest import rows_of, same_multiset
@@ -128,19 +132,29 @@ def test_salted_join_makes_each_pair_once(spark, odd):
     assert same_multiset(plain, salted) and len(plain) > 0
 
 
-def test_state_partitions_bounded_by_cores(spark):
-    from cohortlens.streaming import state_partitions, stateful_stream_settings
-
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        spark.conf.set("spark.sql.shuffle.partitions", "200")
-        assert state_partitions(spark) == min(200, spark.sparkContext.defaultParallelism)
-        spark.conf.set("spark.sql.shuffle.partitions", "3")
-        assert state_partitions(spark) == min(3, spark.sparkContext.defaultParallelism)
-        with stateful_stream_settings(spark):
-            assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith(
-                "RocksDBStateStoreProvider"
-            )
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+def test_streams_leave_the_session_alone(spark):
+    before = spark.conf.getAll
+    own = stream_session(spark, state_partitions=3)
+    assert own.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert stream_session(spark).conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert own.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
+    assert spark.conf.getAll == before
+
+
+def test_old_message_files_are_read(spark, tmp_path):
+    store = file_store(spark, str(tmp_path / "store"))
+    message = lambda i: spark.createDataFrame([(f'{{"id":{i}}}',)], "value string")
+    topic = dataset("companies").topic
+    store.topics.publish(message(1), topic)
+    assert streams.archive_companies(spark, store, str(tmp_path / "table")).count() == 1
+    store.topics.publish(message(2), topic)
+    ten_days_ago = time.time() - 10 * 86400
+    for part in (tmp_path / "store").rglob("part-*"):
+        os.utime(part, (ten_days_ago, ten_days_ago))
+    assert streams.archive_companies(spark, store, str(tmp_path / "table")).count() == 2
+
+
+def test_streams_wait_without_a_limit():
+    assert inspect.signature(drain).parameters["timeout_s"].default is None
+    for job in (streams.top_companies, streams.top_founders, streams.topic_archive, streams.run_main):
+        assert inspect.signature(job).parameters["timeout_s"].default is None
