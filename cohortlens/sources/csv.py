@@ -31,6 +31,9 @@ from cohortlens.functions.text import NA_TOKENS, strip_whitespace
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+_SHORT_RECORD = "_short_record"
+
+
 def typed_from_text(c: Column, dtype: DataType) -> Column:
     """Convert a text cell to ``dtype`` without raising; '12.0' is a valid integer."""
     if isinstance(dtype, StringType):
@@ -52,22 +55,24 @@ def read_csv(
     na_tokens: Iterable[str] = NA_TOKENS,
 ) -> DataFrame:
     """Read dataset ``name`` from CSV file(s) at ``path`` into its declared, typed schema."""
-    raw = (
+    paths = path if isinstance(path, str) else list(path)
+    reader = (
         spark.read.option("header", True)
         .option("multiLine", multi_line)
         .option("escape", escape)
         .option("quote", '"')
         .option("mode", "PERMISSIVE")
         .option("inferSchema", False)
-        .csv(path if isinstance(path, str) else list(path))
     )
-    # A whitespace-only line between records parses as a row whose first cell is the
-    # whitespace and whose other cells are NULL; such lines are blank lines, not records.
-    first, rest = raw.columns[0], raw.columns[1:]
-    blank_line = strip_whitespace(F.col(f"`{first}`")) == F.lit("")
-    for c in rest:
-        blank_line = blank_line & F.col(f"`{c}`").isNull()
-    rows = raw.where(~F.coalesce(blank_line, F.lit(False)))
+    # A record with fewer fields than the header keeps its text in an extra column. Of those, the
+    # whitespace-only ones are blank lines between records; a full record may well begin with a
+    # blank cell and have no others.
+    columns = reader.csv(paths).columns
+    schema = StructType([StructField(c, StringType()) for c in (*columns, _SHORT_RECORD)])
+    raw = reader.option("columnNameOfCorruptRecord", _SHORT_RECORD).schema(schema).csv(paths)
+    is_blank = lambda c: strip_whitespace(F.col(f"`{c}`")) == F.lit("")
+    blank_line = is_blank(_SHORT_RECORD) & F.coalesce(is_blank(columns[0]), F.lit(True)) & F.lit(len(columns) > 1)
+    rows = raw.where(~F.coalesce(blank_line, F.lit(False))).drop(_SHORT_RECORD)
     return typed_rows(rows, name, na_tokens)
 
 
