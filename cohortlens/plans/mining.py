@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.minhash import minhash_signature
 from cohortlens.functions.text import WHITESPACE
+from cohortlens.operators.components import connected_components
 from cohortlens.plans.common import acquired_slugs, company_outcomes, prepared
 from cohortlens.plans.reference_sql import prepared_cte
-from cohortlens.workspace import ensure_checkpoint_dir, new_run_dir
+from cohortlens.workspace import new_run_dir
 
 # Terms ---------------------------------------------------------------------------------------
 
@@ -126,43 +127,19 @@ def frequent_tag_sets(
 # Founder networks ----------------------------------------------------------------------------
 
 
-def connected_slugs(links: DataFrame, nodes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """(slug, component): the smallest slug reachable through shared handles.
-
-    ``links`` holds distinct (hnid, slug) edges of the bipartite handle-slug graph, ``nodes``
-    the distinct slugs. Each round moves the smallest label two hops (slug -> handle -> slug)
-    with two aggregations; rounds repeat until no label changes. The edges and each round's
-    labels are checkpointed to the shared folder, so no round rescans the input and the lineage
-    stays one round long.
-    """
-    # The edges are read by every round: materialize them once instead of rescanning founders.
-    links = links.checkpoint()
-    labels = nodes.select("slug", F.col("slug").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        per_handle = links.join(labels, "slug").groupBy("hnid").agg(F.min("label").alias("label"))
-        spread = links.join(per_handle, "hnid").select("slug", "label")
-        new = (
-            labels.unionByName(spread)
-            .groupBy("slug")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            new.join(labels.withColumnRenamed("label", "_old"), "slug")
-            .where(F.col("label") < F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def connected_slugs(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(slug, component): the smallest slug reachable through shared handles, for distinct
+    (hnid, slug) links and all slugs. Each handle ties its slugs to the smallest of them."""
+    smallest = links.groupBy("hnid").agg(F.min("slug").alias("first"))
+    components = connected_components(links.join(smallest, "hnid"), "first", "slug")
+    return nodes.join(components.withColumnRenamed("node", "slug"), "slug", "left").select(
+        "slug", F.coalesce("component", "slug").alias("component")
+    )
 
 
 def founder_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per founder-listed slug: its network (smallest slug of the component), the network's
     size and how many of its slugs belong to an acquired company."""
-    ensure_checkpoint_dir(spark)
     founders = prepared(spark, tables_dir, "founders").where(F.col("company_slug").isNotNull())
     nodes = founders.select(F.col("company_slug").alias("slug")).distinct()
     links = (
@@ -258,8 +235,8 @@ HOLDOUT_MODULUS = 5
 
 # Hashed token space and optimizer iterations of the model. The gradient is a dense vector of
 # MODEL_FEATURES doubles per task, so this width, not the data size, sets the cost per iteration.
-MODEL_FEATURES = 1 << 14
-MODEL_ITERATIONS = 25
+MODEL_FEATURES = 1 << 18
+MODEL_ITERATIONS = 50
 
 
 def company_features(spark: SparkSession, tables_dir: str) -> DataFrame:

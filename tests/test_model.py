@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -25,3 +27,17 @@ def test_training_rows_exclude_the_holdout(spark, sf001):
     train = features.where(~F.col("in_holdout"))
     assert train.where(F.pmod("id", F.lit(5)) == 0).count() == 0
     assert "status" not in features.columns
+
+
+def test_holdout_statuses_change_no_score(spark, sf0001, tmp_path):
+    for table in os.listdir(sf0001):
+        (tmp_path / table).symlink_to(os.path.join(sf0001, table))
+    companies = spark.read.parquet(f"{sf0001}/companies.parquet")
+    (tmp_path / "companies.parquet").unlink()
+    held_out = F.pmod("id", F.lit(mining.HOLDOUT_MODULUS)) == 0
+    changed = companies.withColumn("status", F.when(held_out, "Acquired").otherwise(F.col("status")))
+    changed.write.parquet(str(tmp_path / "companies.parquet"))
+    scores = [
+        {r["id"]: round(r["p_acquired"], 4) for r in mining.acquisition_model(spark, str(d)).collect()} for d in (sf0001, tmp_path)
+    ]
+    assert scores[0] == scores[1]
