@@ -16,35 +16,96 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.plans import industries, ingest, links, mining, outcomes, people, quality, sketches, streams
+from cohortlens.plans.ingest import file_store
 
-_MODULES = (streams, ingest, links, outcomes, industries, people, quality, sketches, mining)
-
-
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public query function taking ``(spark, tables_dir)`` first, by name."""
-    found = {}
-    for module in _MODULES:
-        for name, fn in vars(module).items():
-            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
-                continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
-                found[name] = fn
-    return found
+QUERIES: dict[str, Callable[..., DataFrame]] = {
+    f.__name__: f
+    for f in (
+        streams.top_companies,
+        streams.top_founders,
+        streams.top_founders_by_slug,
+        streams.acquired_founder_pairs,
+        streams.acquired_group_counts,
+        streams.industry_counts_stream,
+        streams.topic_archive,
+        streams.run_main,
+        ingest.ingest_companies,
+        ingest.ingest_founders,
+        ingest.ingest_industries,
+        ingest.ingest_regions,
+        ingest.ingest_badges,
+        ingest.ingest_tags,
+        ingest.ingest_schools,
+        ingest.ingest_prior_companies,
+        ingest.ingest_all_once,
+        ingest.json_roundtrip_companies,
+        links.company_founders_by_slug,
+        links.orphan_founders,
+        links.companies_lacking_founders,
+        links.orphan_trait_rows,
+        links.serial_founders,
+        links.cofounder_pairs,
+        links.join_key_agreement,
+        links.add_founder_count_column,
+        outcomes.batch_cohorts,
+        outcomes.country_outcomes,
+        outcomes.team_size_by_status,
+        outcomes.team_size_band_outcomes,
+        outcomes.founder_count_outcomes,
+        outcomes.graduation_year_outcomes,
+        outcomes.success_traits,
+        outcomes.top_success_traits,
+        outcomes.success_traits_by_batch,
+        outcomes.country_by_batch_shift,
+        industries.companies_by_industry,
+        industries.companies_by_tag,
+        industries.industry_pairs,
+        industries.industry_by_region_counts,
+        industries.industry_share_by_batch,
+        industries.top_companies_per_industry,
+        industries.employer_industry_flows,
+        people.top_schools_of_acquired_founders,
+        people.top_prior_employers,
+        people.company_profiles,
+        people.founder_profiles,
+        quality.data_quality_report,
+        quality.duplicate_company_ids,
+        quality.company_name_collisions,
+        quality.shared_websites,
+        quality.dataset_summaries,
+        quality.filter_companies_by_expression,
+        sketches.approx_top_prior_employers,
+        sketches.approx_founders_per_school,
+        sketches.approx_distinct_companies_per_tag,
+        sketches.approx_team_size_quantiles,
+        sketches.approx_distinct_employers,
+        mining.description_terms_by_outcome,
+        mining.frequent_tag_sets,
+        mining.founder_network_components,
+        mining.near_duplicate_descriptions,
+        mining.acquisition_model,
+    )
+}
 
 
 def main(argv: list[str] | None = None) -> None:
-    available = jobs()
     parser = argparse.ArgumentParser(prog="cohortlens", description=__doc__.splitlines()[0])
-    parser.add_argument("query", choices=sorted(available))
+    parser.add_argument("query", choices=sorted(QUERIES))
     parser.add_argument("tables_dir", help="folder holding <dataset>.parquet (or .csv with --csv)")
     parser.add_argument("output", help="Parquet folder to write; it must not exist")
-    parser.add_argument("--csv", action="store_true", help="read <dataset>.csv exports (loads only)")
+    parser.add_argument("--csv", action="store_true", help="load <dataset>.csv exports (loads only)")
+    parser.add_argument("--store", help="folder of a topic store; datasets it holds are not loaded again")
     args = parser.parse_args(argv)
+    query = QUERIES[args.query]
+    accepted = inspect.signature(query).parameters
+    for option, parameter in (("csv", "fmt"), ("store", "store")):
+        if getattr(args, option) and parameter not in accepted:
+            parser.error(f"--{option} does not apply to {args.query}")
     spark = SparkSession.builder.appName(f"cohortlens-{args.query}").getOrCreate()
-    fn = available[args.query]
-    kwargs = {"fmt": "csv"} if args.csv and "fmt" in inspect.signature(fn).parameters else {}
-    fn(spark, args.tables_dir, **kwargs).write.mode("error").parquet(args.output)
+    options = {"fmt": "csv"} if args.csv else {}
+    if args.store:
+        options["store"] = file_store(spark, args.store)
+    query(spark, args.tables_dir, **options).write.mode("error").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
-from cohortlens.cli import jobs, main
+import inspect
+
+import pytest
+
+from cohortlens.cli import QUERIES, main
 from cohortlens.plans import outcomes
 from tests.conftest import rows_of, same_multiset
 
 
-def test_every_listed_query_is_a_job():
-    names = jobs()
-    assert {"top_companies", "run_main", "success_traits", "acquisition_model"} <= set(names)
-    assert "prepared" not in names and "trait_links" in names
+def test_every_listed_query_needs_only_a_session_and_a_folder():
+    for query in QUERIES.values():
+        inspect.signature(query).bind("session", "folder")
 
 
 def test_writes_the_result(spark, sf0001, tmp_path):
     out = str(tmp_path / "batch_cohorts")
     main(["batch_cohorts", sf0001, out])
     assert same_multiset(rows_of(spark.read.parquet(out)), rows_of(outcomes.batch_cohorts(spark, sf0001)))
+
+
+def test_options_that_do_not_apply_are_errors(sf0001, tmp_path):
+    with pytest.raises(SystemExit):
+        main(["batch_cohorts", sf0001, str(tmp_path / "out"), "--csv"])
+
+
+def test_a_store_is_loaded_once(spark, sf0001, tmp_path):
+    store = str(tmp_path / "store")
+    main(["run_main", sf0001, str(tmp_path / "first"), "--store", store])
+    topics = sorted(p.name for p in (tmp_path / "store").rglob("part-*"))
+    main(["run_main", sf0001, str(tmp_path / "second"), "--store", store])
+    assert sorted(p.name for p in (tmp_path / "store").rglob("part-*")) == topics
+    first, second = (rows_of(spark.read.parquet(str(tmp_path / n))) for n in ("first", "second"))
+    assert same_multiset(first, second) and first
