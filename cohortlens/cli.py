@@ -44,6 +44,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         links.companies_lacking_founders,
         links.orphan_trait_rows,
         links.serial_founders,
+        links.founder_repeat_outcomes,
         links.cofounder_pairs,
         links.join_key_agreement,
         links.add_founder_count_column,

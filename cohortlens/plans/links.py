@@ -9,7 +9,7 @@ rows unless the result asks for pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.tables import add_column
@@ -102,6 +102,41 @@ def serial_founders(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def founder_repeat_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether founders' later companies are acquired more often when an earlier one of theirs was.
+
+    Companies are ordered by their earliest valid batch: the year, then winter, X, summer and fall.
+    One row per value of ``earlier_acquired``, over pairs of a founder and a company for which the
+    founder has another one in a strictly earlier batch."""
+    batch = F.upper("batch")
+    place = F.substring(batch, 2, 2).try_cast("int") * 4 + F.instr(F.lit("WXSF"), F.left(batch, F.lit(1)))
+    companies = (
+        prepared(spark, tables_dir, "companies")
+        .where(F.col("slug").isNotNull())
+        .groupBy("slug")
+        .agg(
+            F.min(F.when(batch.rlike("^[WXSF][0-9]{2}$"), place)).alias("place"),
+            F.max(F.coalesce((F.col("status") == F.lit("Acquired")).cast("int"), F.lit(0))).alias("acquired"),
+        )
+        .where(F.col("place").isNotNull())
+    )
+    earlier = Window.partitionBy("hnid").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    later = (
+        _handle_slugs(spark, tables_dir)
+        .join(companies, "slug")
+        .withColumn("before", F.max("acquired").over(earlier))
+        .where(F.col("before").isNotNull())
+    )
+    per_founder = later.groupBy("before", "hnid").agg(F.count(F.lit(1)).alias("n"), F.sum("acquired").alias("a"))
+    totals = per_founder.groupBy("before").agg(
+        F.count(F.lit(1)).alias("n_founders"), F.sum("n").alias("n_companies"), F.sum("a").alias("n_acquired")
+    )
+    return totals.select(
+        (F.col("before") == 1).alias("earlier_acquired"), "n_founders", "n_companies", "n_acquired",
+        (F.col("n_acquired") / F.col("n_companies")).alias("acquired_rate"),
+    )
+
+
 def cofounder_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unordered pairs of handles listed on a common company slug, with the number shared.
 
@@ -220,6 +255,21 @@ FROM l LEFT JOIN a ON l.slug = a.slug
 GROUP BY hnid HAVING count(*) >= 2
 """
 
+FOUNDER_REPEAT_OUTCOMES_SQL = f"""
+WITH {_CF},
+k AS (SELECT slug, bool_or(coalesce(status = 'Acquired', false)) AS acquired,
+             min(CASE WHEN regexp_full_match(upper(batch), '[WXSF][0-9][0-9]')
+                 THEN substr(batch, 2, 2) || CAST(instr('WXSF', upper(substr(batch, 1, 1))) AS VARCHAR) END) AS place
+      FROM c WHERE slug IS NOT NULL GROUP BY slug),
+l AS (SELECT DISTINCT hnid, slug, place, acquired FROM f JOIN k ON company_slug = slug
+      WHERE hnid IS NOT NULL AND place IS NOT NULL),
+p AS (SELECT x.hnid, x.slug, x.acquired, bool_or(y.acquired) AS earlier_acquired
+      FROM l x JOIN l y ON x.hnid = y.hnid AND y.place < x.place GROUP BY ALL)
+SELECT earlier_acquired, count(DISTINCT hnid) AS n_founders, count(*) AS n_companies,
+       count_if(acquired) AS n_acquired, count_if(acquired) / count(*) AS acquired_rate
+FROM p GROUP BY 1
+"""
+
 COFOUNDER_PAIRS_SQL = f"""
 WITH {prepared_cte('founders', 'f')},
 l AS (SELECT DISTINCT hnid, company_slug AS slug FROM f
