@@ -8,11 +8,13 @@ Two documents are linked when the Jaccard similarity of their sets of five-word
    twos. Every combination of a single and a double is the key of one table, so ``SINGLES *
    DOUBLES`` tables of three minhashes cost little more than a square root of the hashing. Two
    sets at the threshold share no key once in about 10,000 cases, and closer ones far more rarely.
-3. In each bucket, every document is first compared with one centre, then with ``CENTRES`` more from
-   other components. Links found this way join most copies into components. Then all remaining
-   pairs of a bucket that lie in different components are compared too, so no link that could join components is missed, while the pairs within a
-   large group of copies are never formed.
-4. Every link is confirmed on the two full shingle sets.
+3. In each bucket, every document is first compared with one centre. Links found this way join most
+   copies into components, while the pairs within a large group of copies are never formed.
+4. Then all remaining pairs of a bucket that lie in different components are compared, so no link
+   that could join components is missed. Large buckets are cut into blocks, and each pair of blocks
+   is compared inside a task, which puts out only links that join components. So a large group whose
+   similarities lie around the threshold costs comparisons, but no shuffled or stored pairs.
+5. Every link is confirmed on the two full shingle sets.
 
 A text with fewer than five words has its whole word sequence as one shingle; one without words
 (NULL, empty, blank) is linked with nothing. Repeated rows are copies of each other. Rows with a
@@ -40,7 +42,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_PERCENT = 75
 SINGLES = 7
 DOUBLES = 12
-CENTRES = (1, 4)
+
+# Documents and shingles that a block of a large bucket holds on average.
+BLOCK_DOCUMENTS = 512
+BLOCK_SHINGLES = 2_000_000
 
 # Two linked sets agree in fewer than this many of all 31 minhashes about once in 10,000 cases.
 LEAST_AGREEMENT = 14
@@ -100,11 +105,6 @@ def _like_sizes(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= MIN_PERCENT * F.greatest(a, b)
 
 
-def _agree(a: str, b: str) -> Column:
-    """Two linked sets have many equal minhashes."""
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) >= LEAST_AGREEMENT
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (a, b) that are linked, judged on their full sets."""
     full = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"s{side}"))
@@ -122,28 +122,109 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return compared.mapInArrow(confirm, "a bigint, b bigint")
 
 
-def _pairs_with_centres(member: DataFrame, n_centres: int) -> DataFrame:
-    """Each document of a bucket with a few centres from other components. The centres are the first
-    in ``n_centres`` random orders of all documents, so a group has few of them over all buckets."""
-    orders = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("order"), "node", "n", "component")).alias(f"c{k}") for k in range(n_centres)]
-    centres = member.groupBy("key").agg(*orders).select("key", F.explode(F.array_distinct(F.array(*[f"c{k}" for k in range(n_centres)]))).alias("c"))
-    both = member.join(centres, "key").where((F.col("component") != F.col("c.component")) & _like_sizes("n", "c.n"))
+def _pairs_with_centres(shared: DataFrame) -> DataFrame:
+    """Each document of a bucket with the bucket's centre: the first in one random order of all
+    documents, so that a group has few centres over all its buckets."""
+    centres = shared.groupBy("key").agg(F.min(F.struct(F.xxhash64("node").alias("order"), "node", "n")).alias("c"))
+    both = shared.join(centres, "key").where((F.col("node") != F.col("c.node")) & _like_sizes("n", "c.n"))
     return both.select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct()
 
 
-def _all_pairs(member: DataFrame, nodes: DataFrame) -> DataFrame:
-    """All pairs of a bucket from different components that can be linked."""
-    member = member.join(nodes.select("node", "minhashes"), "node")
-    side = lambda s: member.select("key", F.col("node").alias(s), F.col("n").alias(f"n{s}"), F.col("component").alias(f"c{s}"), F.col("minhashes").alias(f"m{s}"))
-    apart = (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _like_sizes("na", "nb") & _agree("ma", "mb")
-    return side("a").join(side("b"), "key").where(apart).select("a", "b").distinct()
-
-
 def _mixed_buckets(shared: DataFrame, joined: DataFrame) -> DataFrame:
-    """The buckets that hold documents of several components."""
-    member = shared.join(joined, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
-    mixed = member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    return member.join(mixed.select("key"), "key")
+    """The buckets that hold documents of several components, and how many blocks each needs."""
+    member = shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    totals = member.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks"),
+    )
+    return member.join(totals.where("low != high").select("key", "blocks"), "key")
+
+
+def _in_blocks(member: DataFrame) -> DataFrame:
+    """Deal each bucket's documents into blocks. Each two blocks form a ``meeting``, and so does each
+    block with itself; a document goes to all meetings of its block."""
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    dealt = member.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    meeting = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
+    return dealt.select(meeting.alias("meeting"), "block", "other", "table", "node", "n", "component", "minhashes")
+
+
+def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut batches sorted by ``meeting`` anew so that none ends within a meeting."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        meetings = batch.column("meeting").to_numpy()
+        cut = int(np.searchsorted(meetings, meetings[-1]))
+        if held and (cut or last != meetings[-1]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+        last = meetings[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _likely_pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the pairs within meetings that may be linked: from different components, of like
+    sizes and with many equal minhashes. A pair that shares several tables counts in the first."""
+    meeting, block, other, table, n, component = (
+        rows.column(c).to_numpy() for c in ("meeting", "block", "other", "table", "n", "component")
+    )
+    lowest = rows.column("minhashes").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    a, lag = np.arange(len(rows)), 0
+    while len(a):
+        # Compare each row with the one ``lag`` places on, over all meetings at once.
+        lag += 1
+        a = a[a + lag < len(rows)]
+        a = a[meeting[a] == meeting[a + lag]]
+        b = a + lag
+        fit = (component[a] != component[b]) & ((block[a] != block[b]) | (block[a] == other[a]))
+        fit &= 100 * np.minimum(n[a], n[b]) >= MIN_PERCENT * np.maximum(n[a], n[b])
+        one, two = a[fit], b[fit]
+        same = lowest[one] == lowest[two]
+        single = same[:, :SINGLES].argmax(axis=1)
+        double = (same[:, SINGLES::2] & same[:, SINGLES + 1 :: 2]).argmax(axis=1)
+        likely = (same.sum(axis=1) >= LEAST_AGREEMENT) & (single * DOUBLES + double == table[one])
+        yield one[likely], two[likely]
+
+
+def _with_likely_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that are in any likely pair; only these need their shingle sets."""
+    for rows in _whole_meetings(batches):
+        found = np.zeros(len(rows), dtype=bool)
+        for a, b in _likely_pairs(rows):
+            found[a] = found[b] = True
+        yield from rows.filter(pa.array(found)).to_batches()
+
+
+def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between different components. Components joined within a meeting count as one there, so
+    a meeting yields fewer links than it has documents."""
+    for rows in _whole_meetings(batches):
+        meeting, node, component = (rows.column(c).to_numpy() for c in ("meeting", "node", "component"))
+        component = component.copy()
+        sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in rows.column("shingles").combine_chunks()]
+        linked = []
+        for a, b in (pair for pairs in _likely_pairs(rows) for pair in zip(*pairs)):
+            if component[a] == component[b]:
+                continue
+            shared = overlap(sets[a], sets[b])
+            if 100 * shared >= MIN_PERCENT * (len(sets[a]) + len(sets[b]) - shared):
+                linked.append((node[a], node[b]))
+                present = component[np.searchsorted(meeting, meeting[a]) : np.searchsorted(meeting, meeting[a], "right")]
+                present[present == component[b]] = component[a]
+        ends = np.array(linked, dtype=np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
+
+def _links_between_components(member: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join the components of the mixed buckets ``member``."""
+    met = _in_blocks(member.join(nodes.select("node", "minhashes"), "node"))
+    together = lambda rows: rows.repartition("meeting").sortWithinPartitions("meeting")
+    likely = together(met).mapInArrow(_with_likely_partner, met.schema)
+    return together(likely.join(sets, "node")).mapInArrow(_joining_links, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -158,9 +239,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     nodes = signed.join(classes.select("node"), F.col("row") == F.col("node")).select("node", "id", "text_key", "n_shingles", "minhashes")
 
     bucket = Window.partitionBy("key")
-    entries = nodes.select("node", F.col("n_shingles").alias("n"), F.explode(_table_keys()).alias("key"))
+    entries = nodes.select("node", F.col("n_shingles").alias("n"), F.posexplode(_table_keys()).alias("table", "key"))
     shared = stored(
-        entries.withColumn("size", F.count(F.lit(1)).over(bucket)).where("size > 1").select("key", "node", "n"), "shared-buckets"
+        entries.withColumn("size", F.count(F.lit(1)).over(bucket)).where("size > 1").select("key", "table", "node", "n"), "shared-buckets"
     )
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,14 +253,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = _keyed(docs, id_column, text_column).join(involved, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key")))
     sets = stored(texts.select("node", "text").mapInArrow(to_sets, "node bigint, shingles binary"), "shingle-sets")
 
-    links, joined, member = None, None, shared.withColumn("component", F.col("node"))
-    for centres in (*CENTRES, None):
-        pairs = _pairs_with_centres(member, centres) if centres else _all_pairs(member, nodes)
-        found = stored(_confirmed(pairs, sets), "links")
-        links = found if links is None else links.unionAll(found)
-        joined = connected_components(links)
-        if centres:
-            member = stored(_mixed_buckets(shared, joined), "mixed-buckets")
+    links = stored(_confirmed(_pairs_with_centres(shared), sets), "links")
+    member = _mixed_buckets(shared, connected_components(links))
+    links = links.unionAll(stored(_links_between_components(member, nodes, sets), "joining-links"))
+    joined = connected_components(links)
 
     groups = classes.join(joined, "node", "left").select("digest", "n_shingles", "first_id", F.coalesce("component", "node").alias("component"))
     named = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -1,7 +1,9 @@
 """Exact and near-duplicate documents, compared with brute force."""
 
 import hashlib
+import random
 from collections import defaultdict
+from itertools import combinations
 
 from cohortlens.llm import exact_dedup, near_dedup
 
@@ -60,3 +62,25 @@ def test_near_copies_of_odd_tables(repeated_rows, no_documents):
     assert near_dedup.near_duplicates(no_documents).count() == 0
     found = near_dedup.near_duplicates(repeated_rows).collect()
     assert len(found) == repeated_rows.count()
+
+
+def test_large_loose_group_is_compared_in_blocks(spark, monkeypatch):
+    """Made-up copies of one text whose similarities lie on both sides of the threshold."""
+    rng = random.Random(2)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(150):
+        copy = list(base)
+        for at in rng.sample(range(120), rng.randint(2, 5)):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    sets = [shingles(t) for t in texts]
+    component = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and component[a] != component[b]:
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    assert 5 < len(set(component)) < 140
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 16)
+    assert {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()} == dict(enumerate(component))
