@@ -22,6 +22,9 @@ SHINGLE_WORDS = 5
 WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 _SLICE_BYTES = 1 << 20
+
+# Texts hashed at once, so that a task's memory doesn't grow with its Arrow batches.
+_RUN_BYTES = 1 << 22
 _STEP = 0x5851F42D4C957F2D
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
 _powers_cache: dict[int, np.ndarray] = {}
@@ -67,6 +70,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def row_runs(column: pa.Array) -> Iterator[tuple[int, int]]:
+    """Cut a text column into runs of rows (first row, number of rows) of a few megabytes. A longer
+    text is a run of its own."""
+    at = text_bytes(column)[1]
+    low = 0
+    while low < len(column):
+        high = max(low + 1, int(np.searchsorted(at, at[low] + _RUN_BYTES, "right")) - 1)
+        yield low, high - low
+        low = high
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITESPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of every text. Returns the hashes in order, and at which word each text
     begins (n + 1 offsets). No word crosses from one text into the next."""
@@ -110,14 +124,15 @@ def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
 def shingle_sets(column: pa.Array, n: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """Per text, the sorted distinct hashes of its ``n``-word shingles. A text of fewer words has
     its whole word sequence as one shingle; one without words has none."""
-    words, at = word_hashes(*text_bytes(column))
-    shingles = sequence_hashes(words, n)
-    for low, high in zip(at[:-1], at[1:]):
-        count = int(high - low)
-        if count >= n:
-            yield np.unique(shingles[low : high - n + 1])
-        else:
-            yield sequence_hashes(words[low:high], count) if count else words[:0]
+    for run in row_runs(column):
+        words, at = word_hashes(*text_bytes(column.slice(*run)))
+        shingles = sequence_hashes(words, n)
+        for low, high in zip(at[:-1], at[1:]):
+            count = int(high - low)
+            if count >= n:
+                yield np.unique(shingles[low : high - n + 1])
+            else:
+                yield sequence_hashes(words[low:high], count) if count else words[:0]
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:

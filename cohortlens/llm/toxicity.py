@@ -18,13 +18,13 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.hashing import text_bytes, word_hashes
+from cohortlens.llm.hashing import row_runs, text_bytes, word_hashes
 from cohortlens.workspace import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -114,22 +114,23 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, bucket = word_buckets(batch.column("text"))
-            offsets = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            buckets = pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(bucket, type=pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("part"), buckets], names=["toxic", "part", "buckets"])
-
-    def train(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        lengths = part["buckets"].str.len().to_numpy()
-        text = np.repeat(np.arange(len(part)), lengths)
-        bucket = np.concatenate([np.asarray(b, dtype=np.int64) for b in part["buckets"]]) if len(part) else text
-        weights = fit_weights(text, bucket, part["toxic"].to_numpy(dtype=bool), prior)
-        return pd.DataFrame({"member": [int(key[0])], "weights": [weights.astype(np.float32).tobytes()]})
+            for run in row_runs(batch.column("text")):
+                rows = batch.slice(*run)
+                text, bucket = word_buckets(rows.column("text"))
+                offsets = np.searchsorted(text, np.arange(rows.num_rows + 1))
+                buckets = pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(bucket, type=pa.int32()))
+                yield pa.RecordBatch.from_arrays([rows.column("toxic"), rows.column("part"), buckets], names=["toxic", "part", "buckets"])
+
+    def train(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
+        buckets = part.column("buckets").combine_chunks()
+        text = np.repeat(np.arange(len(part), dtype=np.int32), pc.list_value_length(buckets).to_numpy())
+        weights = fit_weights(text, buckets.flatten().to_numpy(), part.column("toxic").to_numpy(), prior)
+        return pa.table({"member": pa.array([key[0].as_py()], type=pa.int32()), "weights": [weights.astype(np.float32).tobytes()]})
 
     # Each member leaves out one part of the examples.
     featured = stored(examples.mapInArrow(features, "toxic boolean, part bigint, buckets array<int>"), "toxicity-examples")
     members = featured.withColumn("member", F.explode(F.array([F.lit(m) for m in range(MEMBERS)]))).where("part != member")
-    fitted = members.groupBy("member").applyInPandas(train, "member int, weights binary").collect()
+    fitted = members.groupBy("member").applyInArrow(train, "member int, weights binary").collect()
     return np.array([np.frombuffer(r["weights"], dtype=np.float32) for r in fitted])
 
 
@@ -138,12 +139,14 @@ def score(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_
     docs = docs.drop("toxicity")
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
-    @F.pandas_udf("double")
-    def toxicity(texts: pd.Series) -> pd.Series:
-        text, bucket = word_buckets(pa.Array.from_pandas(texts, type=pa.string()))
-        if not len(model.value):
-            return pd.Series(np.zeros(len(texts)))
-        scores = [sigmoid(np.bincount(text, weights=w[bucket], minlength=len(texts)) + w[-1]) for w in model.value]
-        return pd.Series(np.mean(scores, axis=0))
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        scores = np.zeros(len(texts))
+        if len(model.value):
+            for first, n in row_runs(texts):
+                text, bucket = word_buckets(texts.slice(first, n))
+                by_member = [sigmoid(np.bincount(text, weights=w[bucket], minlength=n) + w[-1]) for w in model.value]
+                scores[first : first + n] = np.mean(by_member, axis=0)
+        return pa.array(scores)
 
     return docs.withColumn("toxicity", toxicity(F.col(text_column)))
