@@ -12,6 +12,9 @@ is left of it, and never cross documents.
    Burrows-Wheeler order of the texts is built, and backward extension by four bytes at a time splits
    its intervals breadth first, by increasing common prefix, until ``MIN_BYTES`` is reached. What is
    then still in one interval repeats; its earliest occurrence stays.
+4. An anchor can have more different surroundings than a task should hold, as at the edges of a passage
+   that very many documents share. There every string is grouped by its own hash instead, in narrow rows
+   that are spread over tasks and can be spilled.
 
 Ids must be integers. A NULL id comes before all others, rows that repeat an id keep the order in
 which they were read, and a NULL text is empty. Texts shorter than ``MIN_BYTES`` are never changed.
@@ -35,6 +38,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_BYTES = 100
 ANCHOR_BYTES = 24
+# Texts compared in one go; an anchor whose surroundings could take more is crowded.
 BLOCK_BYTES = 2 << 20
 _SYMBOL = 4
 _NO_ID = -(1 << 63)
@@ -121,6 +125,13 @@ def _binary(values: list[bytes]) -> pa.Array:
     return pa.array(values, type=pa.binary())
 
 
+def _string_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each of the strings of a text from ``start`` to ``end``."""
+    sums = np.zeros(len(text) + 1, dtype=np.uint64)
+    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * _powers(_STEP, len(text)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers(pow(_STEP, -1, 1 << 64), len(text))[start] + (end - start - MIN_BYTES).astype(np.uint64))
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every anchor of every text, with a hash of the text around it."""
     for batch in batches:
@@ -129,15 +140,23 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.frombuffer(text.as_buffer(), dtype=np.uint8)
             anchor, first, last = anchors(text)
             if len(anchor):
-                sums = np.zeros(len(text) + 1, dtype=np.uint64)
-                np.cumsum((text.astype(np.uint64) + np.uint64(1)) * _powers(_STEP, len(text)), out=sums[1:])
-                around = (sums[last + MIN_BYTES] - sums[first]) * _powers(pow(_STEP, -1, 1 << 64), len(text))[first]
-                around = mix(around + (last - first).astype(np.uint64))
+                around = _string_hashes(text, first, last + MIN_BYTES)
                 parts.append((anchor.view(np.int64), around.view(np.int64), np.full(len(anchor), row), np.full(len(anchor), place), first, last))
         if parts:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=["anchor", "around", "row", "place", "first", "last"])
 
 
+def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of ``MIN_BYTES`` bytes around the listed anchors, as a hash."""
+    for batch in batches:
+        for row, place, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("row", "place", "data", "wanted"))):
+            start = np.concatenate([np.arange(w["first"], w["last"] + 1) for w in wanted])
+            anchor = np.repeat([w["anchor"] for w in wanted], [w["last"] + 1 - w["first"] for w in wanted])
+            string = _string_hashes(np.frombuffer(text, dtype=np.uint8), start, start + MIN_BYTES).view(np.int64)
+            columns = [anchor, string, np.full(len(start), place), np.full(len(start), row), start]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "string", "place", "row", "start"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text around each of the listed anchors."""
     for batch in batches:
@@ -219,19 +238,32 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Of equal surroundings only the earliest is compared further, and only if the anchor has others;
     # the later ones repeat it in full. All this takes one shuffle by anchor.
     alike, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
+    n_surroundings = F.count_if("earliest").over(alike)
     repeated = stored(
         found.withColumn("n", F.count(F.lit(1)).over(alike)).where("n > 1")
         .withColumn("varied", F.min("around").over(alike) != F.max("around").over(alike))
         .withColumn("earliest", F.min(F.struct("place", "row", "first")).over(same) == F.struct("place", "row", "first"))
+        .withColumn("crowded", n_surroundings * (2 * MIN_BYTES - ANCHOR_BYTES) > BLOCK_BYTES)
         .where("varied OR NOT earliest")
-        .select(F.when(F.col("earliest"), F.col("anchor")).alias("anchor"), "row", "first", "last"),
+        .select(F.when(F.col("earliest"), F.col("anchor")).alias("anchor"), "row", "first", "last", "crowded"),
         "repeated-anchors",
     )
     copies = repeated.where("anchor IS NULL").select("row", F.col("first").alias("start"), (F.col("last") + MIN_BYTES).alias("end"))
-    wanted = repeated.where("anchor IS NOT NULL").groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("wanted"))
-    parts = texts.join(wanted, "row").select("row", "place", "data", "wanted").mapInArrow(_cut, "anchor bigint, place bigint, row bigint, first bigint, part binary")
+
+    def around(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("wanted"))
+        return texts.join(wanted, "row").select("row", "place", "data", "wanted")
+
+    parts = around(repeated.where("anchor IS NOT NULL AND NOT crowded")).mapInArrow(_cut, "anchor bigint, place bigint, row bigint, first bigint, part binary")
     compared = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "row bigint, start bigint, end bigint")
 
-    ranges = copies.unionAll(compared).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    strings = around(repeated.where("anchor IS NOT NULL AND crowded")).mapInArrow(_string_rows, "anchor bigint, string bigint, place bigint, row bigint, start bigint")
+    here = F.struct("place", "row", "start")
+    later = strings.withColumn("later", F.min(here).over(Window.partitionBy("anchor", "string")) != here).where("later")
+    # Neighbouring strings become one range.
+    run = F.col("start") - F.row_number().over(Window.partitionBy("row").orderBy("start"))
+    crowded = later.select("row", "start", run.alias("run")).groupBy("row", "run").agg(F.min("start").alias("start"), (F.max("start") + MIN_BYTES).alias("end")).drop("run")
+
+    ranges = copies.unionAll(compared).unionAll(crowded).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     kept = texts.join(ranges, "row", "left").select("id", "data", "ranges").mapInArrow(_keep, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return kept.withColumnRenamed("id", id_column)

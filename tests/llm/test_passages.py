@@ -23,6 +23,26 @@ def test_repeated_passages(documents, corpus):
     assert sum(e[1] > 0 for e in expected.values()) > 10
 
 
+def test_a_crowded_anchor_is_never_compared_in_one_go(spark, monkeypatch):
+    """A passage with other text around it in each document; some texts go on alike for a while."""
+    rng = np.random.default_rng(8)
+    prose = lambda n: bytes(rng.integers(97, 123, n, dtype=np.uint8)).decode()
+    passage, endings = prose(300), [prose(30) for _ in range(5)]
+    texts = [prose(90) + passage + endings[k % 5][: k % 31] + prose(90) for k in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    expected = {r[0]: tuple(r[1:]) for r in substring_dedup.remove_repeats(docs).collect()}
+    solve = substring_dedup.repeated_starts
+
+    def bounded(data, width=100):
+        assert len(data) < 6000
+        return solve(data, width)
+
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(substring_dedup, "repeated_starts", bounded)
+    assert {r[0]: tuple(r[1:]) for r in substring_dedup.remove_repeats(docs).collect()} == expected
+    assert all(e[1] >= 300 for i, e in expected.items() if i)
+
+
 def test_repeated_passages_of_odd_tables(repeated_rows, no_documents):
     assert substring_dedup.remove_repeats(no_documents).count() == 0
     assert substring_dedup.remove_repeats(repeated_rows).count() == repeated_rows.count()
