@@ -8,8 +8,13 @@ fitting rule decides. For other pages, the decision is made per host from two pe
 - distrust starts at hosts with blocked pages and follows links backward, since what links to bad
   sites is suspect.
 
-A host whose distrust is larger than its trust is blocked. Nodes are hosts and the domains above
-them. Edges are absolute links found in the pages, and each host is tied to its parent domain both
+A host is blocked when its distrust is larger than its trust and also has substance: a third rank,
+with one seed on every host that has a blocked page, must reach ``LEAST_SHARE`` of what the host would
+get if every host had one. A host with a blocked page reaches that by itself. One without gets there by
+links to blocked hosts, or when much of its domain is blocked, but not by a few blocked hosts among many
+under the same domain. The share doesn't depend on how rare blocked pages are elsewhere.
+
+Nodes are hosts and the domains above them. Edges are absolute links found in the pages, and each host is tied to its parent domain both
 ways, so that sites under one owner share what is known of them. Neither is known for a host out of
 reach of every seed; it is allowed.
 
@@ -33,6 +38,7 @@ RULES = (
 DAMPING = 0.7
 ROUNDS = 10
 TIE_WEIGHT = 1.0
+LEAST_SHARE = 0.1
 _LINK = r"(?i)<a\s[^>]*?href\s*=\s*[\"']?\s*(?:https?:)?//([^/?#\"'\s>]+)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -105,16 +111,16 @@ def judge_pages(pages: DataFrame, id_column: str = "page_id", url_column: str =
     backward = forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")
     sums = backward.groupBy("src").agg(F.sum("w").alias("total"))
     backward = backward.join(sums, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("w"))
-    edges = stored(forward.withColumn("kind", F.lit("trust")).unionAll(backward.withColumn("kind", F.lit("distrust"))), "host-edges")
+    edges = stored(forward.withColumn("kind", F.lit("trust")).unionAll(backward.withColumn("kind", F.explode(F.array(*map(F.lit, ("distrust", "blocked", "every")))))), "host-edges")
 
     counts = known.select("host", F.explode(F.create_map(F.lit("trust"), F.col("allow"), F.lit("distrust"), F.col("block"))).alias("kind", "n")).where("n > 0")
     totals = counts.groupBy("kind").agg(F.sum("n").alias("total"))
-    seeds = stored(counts.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("n") / F.col("total")).alias("seed")), "host-seeds")
-    ranks = spread(seeds, edges).groupBy("host").agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "trust", F.col("rank"))), F.lit(0.0)).alias("trust"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "distrust", F.col("rank"))), F.lit(0.0)).alias("distrust"),
-    )
-    by_host = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
+    even = known.select("host", F.explode(F.when(F.col("block") > 0, F.array(F.lit("blocked"), F.lit("every"))).otherwise(F.array(F.lit("every")))).alias("kind"))
+    seeds = counts.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("n") / F.col("total")).alias("seed"))
+    seeds = stored(seeds.unionAll(even.select("kind", "host", F.lit(1.0).alias("seed"))), "host-seeds")
+    rank_of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
+    ranks = spread(seeds, edges).groupBy("host").agg(*map(rank_of, ("trust", "distrust", "blocked", "every")))
+    by_host = F.when((F.col("distrust") > F.col("trust")) & (F.col("blocked") >= LEAST_SHARE * F.col("every")), "block").otherwise("allow")
     return judged.join(ranks, "host", "left").select(
         F.col("id").alias(id_column), "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", by_host).alias("verdict"), "trust", "distrust"
     )

@@ -76,6 +76,13 @@ def test_distrust_follows_links_backward(spark):
     assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "block", 3: "allow"}
 
 
+def test_one_blocked_host_does_not_block_its_whole_domain(spark):
+    hosts = ["bad.shared.test"] + [f"h{k}.shared.test" for k in range(8)] + [f"site{k}.invalid" for k in range(40)]
+    pages = spark.createDataFrame([(k, f"http://{h}/", "") for k, h in enumerate(hosts)] + [(99, "http://bad.shared.test/b/", "")], "page_id bigint, url string, html string")
+    found = url_trust.judge_pages(pages, rules=(("bad.shared.test", "/b/", "block"),)).collect()
+    assert {r["page_id"] for r in found if r["verdict"] == "block"} == {0, 99}
+
+
 def test_digest_columns(spark, documents, tmp_path):
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     result = queries.personal_data_spans(spark, str(tmp_path))
