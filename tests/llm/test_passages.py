@@ -49,20 +49,39 @@ def test_repeated_passages_of_odd_tables(repeated_rows, no_documents):
 
 
 def test_repeated_lines(documents, corpus):
+    check_repeated_lines(documents, corpus)
+
+
+def test_repeated_paragraphs_and_short_documents(spark):
+    paragraph, half = " ".join(f"w{k}" for k in range(50)), " ".join(f"v{k}" for k in range(25))
+    texts = [f"a\n{paragraph}\nb", f"c\n\n {paragraph}\n\nd\ne", paragraph, f"{half}\n{half}\nf", f"g\n{half}\n\n{half}"]
+    texts += [half, f"h\n{half}\ni", half, "two\nlines", "two\n lines ", "lines", "two\nlines\nmore", "lines"]
+    rows = list(enumerate(texts))
+    found = check_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"), rows)
+    assert [i for i in sorted(found) if found[i][2]] == [1, 2, 4, 7, 9, 12]
+
+
+def check_repeated_lines(documents, corpus):
+    """Compare with brute force; returns what was found."""
     seen, expected = set(), {}
     for i, text, *_ in sorted(corpus, key=lambda r: r[0]):
         lines = (text or "").split("\n") if text else []
         solid = [k for k, line in enumerate(lines) if line.strip()]
         gone = set()
-        for at in range(len(solid) - 2):
-            run = tuple(lines[k].strip() for k in solid[at : at + 3])
+        for at, n in [(at, n) for n in (1, 2, 3) for at in range(len(solid) - n + 1)]:
+            run = tuple(lines[k].strip() for k in solid[at : at + n])
+            if n < 3 and len(" ".join(run).split()) < 50:
+                if n < len(solid):
+                    continue
+                run = ("whole", run)
             if run in seen:
-                gone |= set(range(solid[at], solid[at + 3] if at + 3 < len(solid) else len(lines)))
+                gone |= set(range(solid[at], solid[at + n] if at + n < len(solid) else len(lines)))
             seen.add(run)
         expected[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone) if gone else text, len(lines), len(gone))
     found = {r[0]: tuple(r[1:]) for r in line_dedup.remove_repeated_lines(documents).collect()}
     assert found == expected
     assert sum(e[2] > 0 for e in expected.values()) >= 5
+    return found
 
 
 def test_repeated_lines_of_odd_tables(repeated_rows, no_documents):
