@@ -47,8 +47,8 @@ DOUBLES = 12
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 2_000_000
 
-# Two linked sets agree in fewer than this many of all 31 minhashes about once in 10,000 cases.
-LEAST_AGREEMENT = 14
+# Two linked sets agree in fewer than this many of all 31 minhashes about 4 times in a million.
+LEAST_AGREEMENT = 12
 
 
 def minhashes(shingles: np.ndarray, n: int = SINGLES + 2 * DOUBLES) -> np.ndarray:

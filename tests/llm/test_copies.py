@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 from itertools import combinations
+from math import comb
 
 from cohortlens.llm import exact_dedup, near_dedup
 
@@ -58,6 +59,12 @@ def test_near_copies(documents, corpus):
     assert len(set(component.values())) < len(sets) - 15
 
 
+def test_hardly_any_linked_pair_is_dropped_before_the_exact_comparison():
+    n, alike = near_dedup.SINGLES + 2 * near_dedup.DOUBLES, near_dedup.MIN_PERCENT / 100
+    lost = sum(comb(n, k) * alike**k * (1 - alike) ** (n - k) for k in range(near_dedup.LEAST_AGREEMENT))
+    assert lost < 5e-6
+
+
 def test_near_copies_of_odd_tables(repeated_rows, no_documents):
     assert near_dedup.near_duplicates(no_documents).count() == 0
     found = near_dedup.near_duplicates(repeated_rows).collect()
