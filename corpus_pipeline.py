@@ -38,8 +38,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that contain a benchmark item."""
-    leaks = decontamination.contained_items(docs, table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("doc"), "text")
+    leaks = decontamination.contained_items(keyed, table(spark, tables_dir, "benchmark"), id_column="doc").select("doc.*").distinct()
+    same = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"]) == leaks["text_key"])
+    return docs.join(leaks, same, "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
