@@ -7,13 +7,13 @@ handled as one range, which keeps the plan at a few thousand rows for any number
 Pieces then take the planned slots by their rank within their length. Ranks come from a count per
 task and length, so no length's pieces meet in one task.
 
-Tokenizers are given as rank files. A document's tokens end with ``end_id``. Only documents longer than a sequence are cut, into full
+Tokenizers are given as rank files. ``<|endoftext|>`` in a text is its control token. A document's
+tokens end with ``end_id``. Only documents longer than a sequence are cut, into full
 sequences and one shorter first piece. NULL and empty texts are one piece holding just ``end_id``.
 """
 
 from __future__ import annotations
 
-import base64
 import itertools
 import sys
 from array import array
@@ -24,11 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-import tiktoken
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.llm.tokens import ByteTokenizer
 from cohortlens.workspace import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,27 +41,19 @@ CACHED_WORDS = 400_000
 _LONG_BLANK = regex.compile(r"\s (?:\s|$)")
 
 
-# How this family of tokenizers splits a text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
 class WordCachedTokenizer:
     """Token ids of whole texts from a byte-level BPE tokenizer, remembering each word's ids.
 
     Such a tokenizer never merges across the start of a blank-led word, so a text's ids are those
-    of its words. Texts with runs of blanks are encoded whole. Names of special tokens in a text are
-    ordinary text."""
+    of its words. Texts with runs of blanks are encoded whole."""
 
     def __init__(self, ranks: bytes):
         """``ranks`` is the content of a rank file: per line a base64 token and its id."""
-        tokens = (line.split() for line in ranks.splitlines() if line)
-        self.encoding = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(t): int(i) for t, i in tokens}, special_tokens={}
-        )
+        self.tokenizer = ByteTokenizer(ranks)
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", self.encoding.encode_ordinary(t)).tobytes() for t in texts]
+        return [array("I", self.tokenizer.encode(t)).tobytes() for t in texts]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text, its ids as little-endian 32-bit integers."""

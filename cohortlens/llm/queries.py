@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (
+    chat,
     decontamination,
     exact_dedup,
     line_dedup,
     near_dedup,
     packing,
+    periodic_runs,
     personal_data,
     sharding,
     substring_dedup,
@@ -103,3 +105,25 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how many bytes repeat an earlier passage, and a digest of what is left."""
     left = substring_dedup.remove_repeats(table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def conversation_digests(turns: DataFrame, tokenizer: str) -> DataFrame:
+    """Per conversation: its turns and the text to learn, read back from the formatted tokens."""
+    read = chat.read_turns(chat.format_conversations(turns, tokenizer), tokenizer)
+    said = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
+    learned = F.concat_ws("", "learned_texts")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.char_length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), F.col("n_chars").alias("formatted_chars"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the one with the most periods, and a digest of what is left."""
+    found = periodic_runs.collapse_runs(docs)
+    top = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("order"), r["start"], r["period"], r["length"])))
+    lines = F.concat_ws("", F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))))
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length DIV top.period").alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )

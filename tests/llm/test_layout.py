@@ -15,9 +15,7 @@ from cohortlens.llm.queries import tokenizer_file
 @pytest.fixture(scope="module")
 def tokenizer():
     """The same vocabulary in another library, to compare with."""
-    other = Tokenizer.from_file(tokenizer_file().replace(".tiktoken", ".json"))
-    other.encode_special_tokens = True
-    return other
+    return Tokenizer.from_file(tokenizer_file().replace(".tiktoken", ".json"))
 
 
 def test_tokens_and_places(tokenizer, documents, corpus, repeated_rows, no_documents):
@@ -37,7 +35,7 @@ def test_tokens_and_places(tokenizer, documents, corpus, repeated_rows, no_docum
     assert packing.pack(repeated_rows, tokenizer_file()).count() >= repeated_rows.count()
 
 
-@pytest.mark.parametrize("text", ["a  b", "a   b", " a", "a ", "a  ", "\n a", "a \n b", "a\n  b", "it's 5 o'clock  ", "x <|endoftext|> y", "日本 語 é", "\u00a0 a \u2003 b", " ", "   "])
+@pytest.mark.parametrize("text", ["a  b", "a   b", " a", "a ", "a  ", "\n a", "a \n b", "a\n  b", "it's 5 o'clock  ", "x <|endoftext|> y", "日本 語 é", "\u00a0 a \u2003 b", " ", "   ", "<|endoftext|>", "a  <|endoftext|>  b", "a" + "\n" * 2_000_000, " " * 30_000 + "b c", "\u3000" * 20_000 + "<|endoftext|>"])
 def test_words_give_the_same_ids_as_whole_texts(tokenizer, text):
     with open(tokenizer_file(), "rb") as f:
         cached = packing.WordCachedTokenizer(f.read())
