@@ -7,9 +7,13 @@ used to decode it.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql.types import FloatType, LongType, StringType, StructField, StructType
+from pyspark.sql import SparkSession
+from pyspark.sql.types import FloatType, LongType, StringType, StructField, StructType, TimestampNTZType
+
+from cohortlens.workspace import read_text
 
 
 def _schema(ddl: list[tuple[str, object]]) -> StructType:
@@ -37,6 +41,11 @@ SCHEMAS: dict[str, StructType] = {
     "prior_companies": _schema([("hnid", S), ("company", S)]),
 }
 
+# The directory's change feed. It is no dataset that a load publishes.
+COMPANY_UPDATES = _schema([
+    ("id", LongType()), ("status", S), ("teamSize", FloatType()), ("updated_at", TimestampNTZType()), ("received_at", TimestampNTZType()),
+])
+
 # All datasets, in the order a full load publishes them.
 ALL_DATASETS: tuple[str, ...] = (
     "companies", "founders", "industries", "regions", "badges", "tags", "schools",
@@ -79,3 +88,27 @@ def dataset(name: str) -> Dataset:
         return Dataset(name, SCHEMAS[name])
     except KeyError:
         raise KeyError(f"unknown dataset {name!r}; known: {', '.join(ALL_DATASETS)}") from None
+
+
+@dataclass(frozen=True)
+class Export:
+    """Where a dataset's CSV export is, and the topic that it is loaded into."""
+
+    file: str
+    topic: str
+
+
+def read_manifest(spark: SparkSession, path: str) -> dict[str, Export]:
+    """Exports by dataset from a JSON file such as ``{"tags": {"file": "tags.csv", "topic": "tags_topic"}}``.
+
+    A relative file is looked for beside the manifest. Every dataset must be listed with both."""
+    listed = json.loads(read_text(spark, path))
+    folder = path.rpartition("/")[0]
+    exports = {}
+    for name in ALL_DATASETS:
+        entry = listed.get(name)
+        if not entry or not entry.get("file") or not entry.get("topic"):
+            raise KeyError(f"{path} gives no file and topic for dataset {name!r}")
+        file = entry["file"]
+        exports[name] = Export(file if "://" in file or file.startswith("/") else f"{folder}/{file}", entry["topic"])
+    return exports

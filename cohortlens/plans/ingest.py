@@ -11,20 +11,22 @@ its partial output is replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.catalog import ALL_DATASETS, MAIN_DATASETS, dataset
+from cohortlens.catalog import ALL_DATASETS, MAIN_DATASETS, dataset, read_manifest
 from cohortlens.operators.cleaning import clean
 from cohortlens.operators.json import decode_json, encode_json
 from cohortlens.plans.reference_sql import cleaned_cte
+from cohortlens.sources.csv import read_csv
 from cohortlens.sources.tables import read_source
 from cohortlens.streaming.marks import LoadMarks
 from cohortlens.streaming.topics import FileTopics, KafkaTopics
-from cohortlens.workspace import new_run_dir
+from cohortlens.workspace import exists, new_run_dir
 
 LOAD_REPORT_SCHEMA = "dataset string, rows_published bigint, skipped boolean"
 
@@ -36,6 +38,10 @@ class TopicStore:
     topics: FileTopics | KafkaTopics
     marks: LoadMarks
 
+    def topic(self, name: str) -> str:
+        """The topic that a dataset was loaded into, or its usual one before a load."""
+        return self.marks.details(name).get("topic", dataset(name).topic)
+
 
 def file_store(spark: SparkSession, root: str) -> TopicStore:
     """A file-transport topic store (topics and marks) under ``root``."""
@@ -55,20 +61,25 @@ def cleaned_dataset(
     return clean(read_source(spark, tables_dir, name, fmt), fill=fill)
 
 
+def publish_dataset(raw: DataFrame, name: str, store: TopicStore, topic: str) -> int:
+    """Clean the raw rows of dataset ``name``, publish them to ``topic`` and mark it as loaded; return the
+    number of rows published."""
+    rows_read = raw.count()
+    rows = clean(raw)
+    text_chars = sum((F.char_length(f"`{c}`") for c in dataset(name).text_columns), F.lit(0).cast("bigint"))
+    observation = Observation()
+    rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"), F.sum(text_chars).alias("text_chars"))
+    store.topics.publish(encode_json(rows), topic, replace=isinstance(store.topics, FileTopics))
+    published = int(observation.get["rows"])
+    store.marks.mark(name, published, topic=topic, rows_read=rows_read, text_chars=int(observation.get["text_chars"] or 0))
+    return published
+
+
 def load_dataset(
     spark: SparkSession, tables_dir: str, name: str, store: TopicStore, *, fmt: str = "parquet"
 ) -> int:
     """Clean dataset ``name`` and publish it to its topic; return the number of rows published."""
-    ds = dataset(name)
-    observation = Observation()
-    rows = cleaned_dataset(spark, tables_dir, name, fmt=fmt).observe(
-        observation, F.count(F.lit(1)).alias("rows")
-    )
-    replace = isinstance(store.topics, FileTopics)
-    store.topics.publish(encode_json(rows), ds.topic, replace=replace)
-    published = int(observation.get["rows"])
-    store.marks.mark(name, published)
-    return published
+    return publish_dataset(read_source(spark, tables_dir, name, fmt), name, store, dataset(name).topic)
 
 
 def load_once(
@@ -90,11 +101,13 @@ def load_once(
     """
     for name in names:
         dataset(name)
-    pending = [n for n in names if not store.marks.is_complete(n)]
+    return _load_pending(names, store, lambda name: load_dataset(spark, tables_dir, name, store, fmt=fmt), parallelism)
 
-    def load(name: str) -> int:
-        return load_dataset(spark, tables_dir, name, store, fmt=fmt)
 
+def _load_pending(
+    names: tuple[str, ...] | list[str], store: TopicStore, load: Callable[[str], int], parallelism: int
+) -> list[tuple[str, int, bool]]:
+    pending = [n for n in names if not store.marks.is_complete(n)]
     published: dict[str, int] = {}
     errors: list[BaseException] = []
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pending) or 1))) as pool:
@@ -111,8 +124,7 @@ def load_once(
 
 def read_published(spark: SparkSession, store: TopicStore, name: str) -> DataFrame:
     """All messages of a dataset's topic, decoded with its schema (batch)."""
-    ds = dataset(name)
-    return decode_json(store.topics.read(ds.topic), ds.schema)
+    return decode_json(store.topics.in_session(spark).read(store.topic(name)), dataset(name).schema)
 
 
 def _ingest_and_read(spark: SparkSession, tables_dir: str, name: str, *, fmt: str = "parquet") -> DataFrame:
@@ -173,6 +185,31 @@ def ingest_all_once(
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 
+def load_csv_directory(
+    spark: SparkSession, manifest: str, store: TopicStore | None = None, *, parallelism: int = 4
+) -> DataFrame:
+    """Load all eight datasets from the CSV files that a manifest names into the topics it names.
+
+    Datasets that ``store`` (fresh by default) holds already are skipped, whichever process loaded them.
+    Returns one row per dataset with the counts of its load: records read, messages published and
+    characters in their text values."""
+    exports = read_manifest(spark, manifest)
+    missing = [export.file for export in exports.values() if not exists(spark, export.file)]
+    if missing:
+        raise FileNotFoundError(f"{manifest} names files that do not exist: {', '.join(missing)}")
+    store = store or file_store(spark, new_run_dir(spark, "load_csv"))
+
+    def load(name: str) -> int:
+        return publish_dataset(read_csv(spark, exports[name].file, name), name, store, exports[name].topic)
+
+    _load_pending(ALL_DATASETS, store, load, parallelism)
+    held = {name: store.marks.details(name) for name in ALL_DATASETS}
+    return spark.createDataFrame(
+        [(n, d["topic"], d["rows_read"], d["rows"], d["text_chars"]) for n, d in held.items()],
+        "dataset string, topic string, rows_read bigint, rows_published bigint, text_chars bigint",
+    )
+
+
 def load_main_datasets(
     spark: SparkSession, tables_dir: str, store: TopicStore, *, fmt: str = "parquet"
 ) -> list:
@@ -192,3 +229,15 @@ def json_roundtrip_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, over the raw tables as views): the rows each load publishes.
 
 INGEST_SQL = {name: f"WITH {cleaned_cte(name, 'x')}\nSELECT * FROM x\n" for name in ALL_DATASETS}
+
+
+def _load_counts_sql(name: str) -> str:
+    text_chars = " + ".join(f'length("{c}")' for c in dataset(name).text_columns)
+    return (
+        f"SELECT '{name}' AS dataset, '{name}_topic' AS topic, (SELECT count(*) FROM {name}) AS rows_read,\n"
+        f"  n AS rows_published, chars AS text_chars\n"
+        f"FROM (WITH {cleaned_cte(name, 'x')} SELECT count(*) AS n, CAST(sum({text_chars}) AS BIGINT) AS chars FROM x)"
+    )
+
+
+LOAD_CSV_DIRECTORY_SQL = "\nUNION ALL\n".join(_load_counts_sql(name) for name in ALL_DATASETS)

@@ -1,6 +1,6 @@
 """Readers for the directory's datasets: stored tables and CSV exports."""
 
-from cohortlens.sources.csv import read_csv, read_csv_mixed
+from cohortlens.sources.csv import parse_csv, read_csv
 from cohortlens.sources.tables import bind_schema, read_source, read_table, table_path
 
-__all__ = ["bind_schema", "read_csv", "read_csv_mixed", "read_source", "read_table", "table_path"]
+__all__ = ["bind_schema", "parse_csv", "read_csv", "read_source", "read_table", "table_path"]

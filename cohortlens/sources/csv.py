@@ -1,37 +1,197 @@
-"""Reading a dataset from headed CSV files in the directory's export dialect.
+"""Reading a dataset from headed CSV files, however large a single file is.
 
-Dialect: comma separated, fields quoted when needed, an embedded quote or backslash escaped by a
-backslash, line breaks kept inside quoted fields, NULL written as an empty unquoted field, and
-blank lines allowed between records.
+Styles may be mixed within a file. A quoted field may hold line breaks, and a quote in it is doubled or
+follows a backslash. In an unquoted field, commas, quotes and line breaks follow a backslash. A backslash is
+written twice. NULL is an empty field. Blank lines may stand between records. Column names stand on
+one line.
 
-Every cell is read as text, bound to the declared schema by header name, and then typed:
-a cell equal to a missing-value token becomes NULL, integer columns accept '12.0', and a value
-that does not parse is NULL rather than an error. A multi-line CSV file cannot be split, so
-parallelism is one task per file; exports should be written as many files.
+A line break ends a record only outside quotes, so a cut in a file says nothing about where records
+start. Each file is read twice, both times by as many tasks as there are cuts:
+
+1. For each cut, the state at its end is worked out for every state that its start may be in. Chained
+   together, these give the state at the start of every cut. The driver sees one small row per cut.
+2. Each task parses the records that lie in its cut. The pieces of a record that crosses cuts are put
+   together by where the record starts.
+
+Every cell is read as text, bound to the declared schema by column name, and then typed: a cell equal to a
+missing-value token becomes NULL, integer columns accept '12.0', and a value that does not parse is
+NULL rather than an error. Records with more fields than there are columns are damaged. They are set
+aside as text.
 """
 
 from __future__ import annotations
 
-import csv
-import io
+import re
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType
 
 from cohortlens.catalog import dataset
-from cohortlens.functions.text import NA_TOKENS, strip_whitespace
+from cohortlens.functions.text import NA_TOKENS
+from cohortlens.workspace import new_run_dir
 
 # Ship the parsing helpers to the Python workers by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What a line can start in: a new record, an unquoted field or a quoted one.
+RECORD, UNQUOTED, QUOTED = 0, 1, 2
+
+_IN_QUOTES = re.compile(r'(?:[^"\\]++|\\.|"")*+', re.DOTALL)
+_OUTSIDE = re.compile(r"(?:[^,\\]++|\\.)*+", re.DOTALL)
+_QUOTED_ESCAPE = re.compile(r'[\\"](.)', re.DOTALL)
+_ESCAPE = re.compile(r"\\(.)", re.DOTALL)
+_LINE_END = re.compile(r"(?<!\\)((?:\\\\)*)\r$")
+
+
+def state_after(line: str, state: int) -> int:
+    """What the next line starts in."""
+    at = 0
+    while True:
+        if state == RECORD and line.startswith('"', at):
+            state, at = QUOTED, at + 1
+        if state == QUOTED:
+            at = _IN_QUOTES.match(line, at).end()
+            if at == len(line) or line[at] == "\\":
+                return QUOTED
+            at += 1
+        at = _OUTSIDE.match(line, at).end()
+        if at == len(line):
+            return RECORD
+        if line[at] == "\\":
+            return UNQUOTED
+        state, at = RECORD, at + 1
+
+
+def parse_record(text: str) -> list[str]:
+    """The fields of a record."""
+    if text.endswith("\r"):
+        text = _LINE_END.sub(r"\1", text)
+    if '"' not in text and "\\" not in text:
+        return text.split(",")
+    fields, at = [], 0
+    while True:
+        value = ""
+        if text.startswith('"', at):
+            end = _IN_QUOTES.match(text, at + 1).end()
+            value, at = _QUOTED_ESCAPE.sub(r"\1", text[at + 1 : end]), end + 1
+        end = _OUTSIDE.match(text, at).end()
+        fields.append(value + _ESCAPE.sub(r"\1", text[at:end]))
+        if end == len(text) or text[end] == "\\":
+            return fields
+        at = end + 1
+
+
+def _cut_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per cut and state at its start: the state at its end, and whether a record starts in it."""
+    found: dict[tuple[int, int], tuple[list[int], list[bool], list[str]]] = {}
+    for batch in batches:
+        for file, cut, line in zip(*(c.to_pylist() for c in batch.columns)):
+            if (file, cut) not in found:
+                found[file, cut] = [RECORD, UNQUOTED, QUOTED], [False] * 3, []
+            states, starts, header = found[file, cut]
+            if cut == 0 and not header and line.strip():
+                header.append(line)
+            special = '"' in line or "\\" in line
+            for k, state in enumerate(states):
+                starts[k] |= state == RECORD
+                if special:
+                    states[k] = state_after(line, state)
+                elif state == UNQUOTED:
+                    states[k] = RECORD
+    rows = [{"file": f, "cut": c, "states": s, "starts": b, "header": h[0] if h else None} for (f, c), (s, b, h) in found.items()]
+    schema = pa.schema([("file", pa.int64()), ("cut", pa.int64()), ("states", pa.list_(pa.int32())), ("starts", pa.list_(pa.bool_())), ("header", pa.string())])
+    yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
+def _chained(cuts: list) -> tuple[dict, dict]:
+    """Per cut the state at its start and the cut in which the record there starts; per file its columns."""
+    starts, headers = {}, {}
+    state, owner = RECORD, 0
+    for row in sorted(cuts, key=lambda r: (r["file"], r["cut"])):
+        if row["cut"] == 0:
+            state, headers[row["file"]] = RECORD, parse_record((row["header"] or "").removeprefix("\ufeff"))
+        starts[row["file"], row["cut"]] = state, owner
+        if row["starts"][state]:
+            owner = row["cut"]
+        state = row["states"][state]
+    return starts, headers
+
+
+def parse_csv(spark: SparkSession, path: str | list[str], columns: list[str]) -> DataFrame:
+    """One row per record: the named ``columns`` as text and ``damaged``, the record's text if it has too
+    many fields. The rows are written to the shared folder once."""
+    # Both passes must cut the files alike, also when the number of executors changes in between.
+    own = spark.newSession()
+    for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        own.conf.set(key, spark.conf.get(key))
+    own.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    lines = own.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("cut"), "value"
+    )
+    cuts = lines.mapInArrow(_cut_states, "file bigint, cut bigint, states array<int>, starts array<boolean>, header string").collect()
+    known = spark.sparkContext.broadcast(_chained(cuts))
+    names = [*columns, "damaged", "file", "owner", "cut", "piece"]
+
+    def rows(records: list[tuple[int, str]], pieces: list[tuple[int, int, int, str]]) -> pa.RecordBatch:
+        out: list[list] = [[] for _ in names]
+        for file, text in records:
+            header, fields = known.value[1][file], parse_record(text)
+            damaged = len(fields) > len(header)
+            cells = {} if damaged else dict(zip(header, fields))
+            for column, name in zip(out, columns):
+                column.append(cells.get(name))
+            for column, value in zip(out[len(columns) :], (text if damaged else None, file, None, None, None)):
+                column.append(value)
+        for piece in pieces:
+            for column, value in zip(out, (*[None] * (len(columns) + 1), *piece)):
+                column.append(value)
+        types = [pa.string()] * (len(columns) + 1) + [pa.int64()] * 3 + [pa.string()]
+        return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(out, types)], names=names)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, state, owner, held, headed = None, RECORD, None, [], True
+        for batch in batches:
+            records, pieces = [], []
+            for file, cut, line in zip(*(c.to_pylist() for c in batch.columns)):
+                if (file, cut) != here:
+                    if held:
+                        pieces.append((here[0], here[1] if owner is None else owner, here[1], "\n".join(held)))
+                    here, held, headed = (file, cut), [], cut > 0
+                    state, begun = known.value[0][here]
+                    # A record that started in an earlier cut is put together later.
+                    owner = None if state == RECORD else begun
+                held.append(line)
+                special = '"' in line or "\\" in line
+                state = state_after(line, state) if special else RECORD if state == UNQUOTED else state
+                if state == RECORD:
+                    text = "\n".join(held)
+                    if owner is not None:
+                        pieces.append((file, owner, cut, text))
+                    elif text.strip():
+                        if headed:
+                            records.append((file, text))
+                        headed = True
+                    held, owner = [], None
+            yield rows(records, pieces)
+        if held:
+            yield rows([], [(here[0], here[1] if owner is None else owner, here[1], "\n".join(held))])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield rows([r for r in zip(*(c.to_pylist() for c in batch.columns)) if r[1].strip()], [])
 
-_SHORT_RECORD = "_short_record"
+    schema = ", ".join(f"`{c}` string" for c in (*columns, "damaged")) + ", file bigint, owner bigint, cut bigint, piece string"
+    parsed = new_run_dir(spark, "csv-records")
+    lines.mapInArrow(parse, schema).write.parquet(parsed)
+    stored = spark.read.schema(schema).parquet(parsed)
+    crossing = stored.where("piece IS NOT NULL").groupBy("file", "owner").agg(F.sort_array(F.collect_list(F.struct("cut", "piece"))).alias("pieces"))
+    joined = crossing.select("file", F.array_join("pieces.piece", "\n").alias("text")).mapInArrow(join, schema)
+    return stored.where("piece IS NULL").unionAll(joined).select(*[f"`{c}`" for c in columns], "damaged")
 
 
 def typed_from_text(c: Column, dtype: DataType) -> Column:
@@ -50,87 +210,15 @@ def read_csv(
     path: str | Iterable[str],
     name: str,
     *,
-    escape: str = "\\",
-    multi_line: bool = True,
     na_tokens: Iterable[str] = NA_TOKENS,
+    damaged_dir: str | None = None,
 ) -> DataFrame:
-    """Read dataset ``name`` from CSV file(s) at ``path`` into its declared, typed schema."""
-    paths = path if isinstance(path, str) else list(path)
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", multi_line)
-        .option("escape", escape)
-        .option("quote", '"')
-        .option("mode", "PERMISSIVE")
-        .option("inferSchema", False)
-    )
-    # A record with fewer fields than the header keeps its text in an extra column. Of those, the
-    # whitespace-only ones are blank lines between records; a full record may well begin with a
-    # blank cell and have no others.
-    columns = reader.csv(paths).columns
-    schema = StructType([StructField(c, StringType()) for c in (*columns, _SHORT_RECORD)])
-    raw = reader.option("columnNameOfCorruptRecord", _SHORT_RECORD).schema(schema).csv(paths)
-    is_blank = lambda c: strip_whitespace(F.col(f"`{c}`")) == F.lit("")
-    blank_line = is_blank(_SHORT_RECORD) & F.coalesce(is_blank(columns[0]), F.lit(True)) & F.lit(len(columns) > 1)
-    rows = raw.where(~F.coalesce(blank_line, F.lit(False))).drop(_SHORT_RECORD)
-    return typed_rows(rows, name, na_tokens)
-
-
-def typed_rows(raw: DataFrame, name: str, na_tokens: Iterable[str] = NA_TOKENS) -> DataFrame:
-    """Bind text cells to dataset ``name``'s schema by column name and type them: a cell equal
-    to a missing-value token is NULL, a declared column absent from ``raw`` is NULL."""
+    """Read dataset ``name`` from CSV file(s) at ``path`` into its declared, typed schema. With
+    ``damaged_dir``, the text of damaged records is written there as a Parquet table, ``record``."""
     ds = dataset(name)
+    records = parse_csv(spark, path if isinstance(path, str) else list(path), ds.columns)
+    if damaged_dir:
+        records.where("damaged IS NOT NULL").select(F.col("damaged").alias("record")).write.mode("error").parquet(damaged_dir)
     tokens = list(na_tokens)
-    cols = []
-    for field in ds.schema.fields:
-        if field.name not in raw.columns:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        raw_cell = F.col(f"`{field.name}`")
-        cell = F.when(~raw_cell.isin(*tokens), raw_cell)
-        cols.append(typed_from_text(cell, field.dataType).alias(field.name))
-    return raw.select(cols)
-
-
-def _parse_mixed(text: str, columns: list[str]) -> list[list[str | None]]:
-    reader = csv.reader(io.StringIO(text, newline=""), escapechar="\\", doublequote=True)
-    header = next(reader, None)
-    if header is None:
-        return []
-    position = {h: i for i, h in enumerate(header)}
-    picks = [position.get(c) for c in columns]
-    out = []
-    for record in reader:
-        if not record or (len(record) == 1 and not record[0].strip()):
-            continue
-        out.append([record[i] if i is not None and i < len(record) else None for i in picks])
-    return out
-
-
-def read_csv_mixed(
-    spark: SparkSession,
-    path: str,
-    name: str,
-    *,
-    encoding: str = "utf-8",
-    na_tokens: Iterable[str] = NA_TOKENS,
-) -> DataFrame:
-    """Read CSV files that mix quoting styles: a quote inside a quoted field written either
-    doubled or backslash-escaped, and a delimiter outside quotes escaped by a backslash.
-
-    Spark's reader takes one escape character, so each file is parsed by Python's ``csv``
-    module inside ``mapInPandas``, one file per row of a binary-file scan. A multi-line CSV file
-    is one task either way; files are spread over tasks by size. Typing is as in ``read_csv``.
-    """
-    columns = dataset(name).columns
-    text_schema = StructType([StructField(c, StringType(), True) for c in columns])
-    files = spark.read.format("binaryFile").load(path).select("content")
-
-    def parse(batches):
-        for batch in batches:
-            for content in batch["content"]:
-                rows = _parse_mixed(bytes(content).decode(encoding), columns)
-                if rows:
-                    yield pd.DataFrame(rows, columns=columns, dtype=object)
-
-    return typed_rows(files.mapInPandas(parse, text_schema), name, na_tokens)
+    cells = {f.name: F.when(~F.col(f"`{f.name}`").isin(*tokens), F.col(f"`{f.name}`")) for f in ds.schema.fields}
+    return records.where("damaged IS NULL").select([typed_from_text(cells[f.name], f.dataType).alias(f.name) for f in ds.schema.fields])

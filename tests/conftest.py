@@ -56,7 +56,7 @@ def odd() -> str:
 
 def duck_over(tables_dir: str):
     con = duckdb.connect()
-    for name in ALL_DATASETS:
+    for name in (*ALL_DATASETS, "company_updates"):
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
