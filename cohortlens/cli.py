@@ -15,8 +15,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import industries, ingest, links, mining, outcomes, people, quality, sketches, streams
-from cohortlens.plans.ingest import file_store
+from cohortlens.plans import industries, ingest, links, matching, mining, outcomes, people, quality, sketches, streams, updates
+from cohortlens.plans.ingest import file_store, kafka_store
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     f.__name__: f
@@ -38,6 +38,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         ingest.ingest_schools,
         ingest.ingest_prior_companies,
         ingest.ingest_all_once,
+        ingest.load_csv_directory,
         ingest.json_roundtrip_companies,
         links.company_founders_by_slug,
         links.orphan_founders,
@@ -85,6 +86,12 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         mining.founder_network_components,
         mining.near_duplicate_descriptions,
         mining.acquisition_model,
+        matching.similar_companies,
+        matching.merged_companies,
+        updates.weekly_status_changes,
+        updates.refresh_directory,
+        updates.company_status_history,
+        updates.acquisition_timing,
     )
 }
 
@@ -92,11 +99,14 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cohortlens", description=__doc__.splitlines()[0])
     parser.add_argument("query", choices=sorted(QUERIES))
-    parser.add_argument("tables_dir", help="folder holding <dataset>.parquet (or .csv with --csv)")
+    parser.add_argument("tables_dir", help="folder holding <dataset>.parquet (or .csv with --csv); for load_csv_directory, the manifest")
     parser.add_argument("output", help="Parquet folder to write; it must not exist")
     parser.add_argument("--csv", action="store_true", help="load <dataset>.csv exports (loads only)")
     parser.add_argument("--store", help="folder of a topic store; datasets it holds are not loaded again")
+    parser.add_argument("--kafka", metavar="SERVERS", help="keep topics on these Kafka brokers, and only the marks of loads in --store")
     args = parser.parse_args(argv)
+    if args.kafka and not args.store:
+        parser.error("--kafka needs --store, a folder for the marks of loads")
     query = QUERIES[args.query]
     accepted = inspect.signature(query).parameters
     for option, parameter in (("csv", "fmt"), ("store", "store")):
@@ -105,7 +115,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"cohortlens-{args.query}").getOrCreate()
     options = {"fmt": "csv"} if args.csv else {}
     if args.store:
-        options["store"] = file_store(spark, args.store)
+        options["store"] = kafka_store(spark, args.kafka, f"{args.store}/loads") if args.kafka else file_store(spark, args.store)
     query(spark, args.tables_dir, **options).write.mode("error").parquet(args.output)
 
 

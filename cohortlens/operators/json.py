@@ -1,8 +1,9 @@
 """Encoding rows as JSON messages and decoding messages back into typed rows.
 
 A message is one flat JSON object per row, keyed by column name, with NULL written as JSON null.
-Decoding is permissive: a message that is not a JSON object gives a row of NULLs, a field holding
-the wrong JSON type is NULL while the other fields stay, unknown keys are ignored, and key names
+Decoding is permissive: a message that is not a JSON object gives a row of NULLs. A text field takes
+a number, boolean, object or array as its JSON text. A number field holding any other JSON type, a
+quoted number included, is NULL while the other fields stay. Unknown keys are ignored, and key names
 match exactly.
 """
 
