@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import industries, ingest, links, matching, mining, outcomes, people, quality, sketches, streams, updates
+from cohortlens.plans import forecasts, industries, ingest, links, matching, mining, outcomes, people, quality, sketches, streams, updates
 from cohortlens.plans.ingest import file_store, kafka_store
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -57,6 +57,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         outcomes.graduation_year_outcomes,
         outcomes.success_traits,
         outcomes.top_success_traits,
+        outcomes.success_trait_effects,
         outcomes.success_traits_by_batch,
         outcomes.country_by_batch_shift,
         industries.companies_by_industry,
@@ -88,10 +89,14 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         mining.acquisition_model,
         matching.similar_companies,
         matching.merged_companies,
+        matching.founder_company_links,
         updates.weekly_status_changes,
         updates.refresh_directory,
         updates.company_status_history,
         updates.acquisition_timing,
+        updates.live_industry_board,
+        forecasts.yearly_company_panel,
+        forecasts.predicted_industries,
     )
 }
 

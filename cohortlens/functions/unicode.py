@@ -41,6 +41,22 @@ def _name_key_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else _name_key(v))
 
 
+def _loose_key(v: str) -> str:
+    bare = "".join(c for c in unicodedata.normalize("NFKD", v) if unicodedata.category(c) != "Mn")
+    return _SPACE_RUN.sub(" ", bare.casefold())
+
+
+@F.pandas_udf(StringType())
+def _loose_key_udf(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: None if v is None else _loose_key(v))
+
+
+def loose_name_key(c: Column | str) -> Column:
+    """Name normal form that ignores accents too: NFKD without nonspacing marks, full case folding,
+    inner whitespace runs as one space."""
+    return _loose_key_udf(F.col(c) if isinstance(c, str) else c)
+
+
 def is_not_nfc(c: Column | str) -> Column:
     """True when the text changes under NFC normalization; NULL for NULL."""
     return _not_nfc(F.col(c) if isinstance(c, str) else c)

@@ -18,7 +18,7 @@ from cohortlens.functions.text import WHITESPACE
 from cohortlens.operators.components import connected_components
 from cohortlens.plans.common import acquired_slugs, company_outcomes, prepared
 from cohortlens.plans.reference_sql import prepared_cte
-from cohortlens.workspace import new_run_dir
+from cohortlens.workspace import new_run_dir, stored
 
 # Terms ---------------------------------------------------------------------------------------
 
@@ -233,18 +233,26 @@ def near_duplicate_descriptions(
 
 HOLDOUT_MODULUS = 5
 
-# Hashed token space and optimizer iterations of the model. The gradient is a dense vector of
-# MODEL_FEATURES doubles per task, so this width, not the data size, sets the cost per iteration.
-MODEL_FEATURES = 1 << 18
+# The most frequent tokens have a feature each; all others share OTHER_FEATURES, by their hash. The
+# gradient has a number per feature in use, so this width, not the data size, sets the cost per iteration.
+VOCABULARY = 1 << 16
+OTHER_FEATURES = 1 << 14
 MODEL_ITERATIONS = 50
 
 
-def company_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def limit_vocabulary(links: DataFrame, size: int = VOCABULARY, others: int = OTHER_FEATURES) -> DataFrame:
+    """(id, token) with all but the ``size`` most frequent tokens replaced by one of ``others`` names."""
+    frequent = links.groupBy("token").count().orderBy(F.desc("count"), "token").limit(size).select("token", F.lit(True).alias("frequent"))
+    other = F.concat(F.lit("other="), F.pmod(F.xxhash64("token"), F.lit(others)))
+    return links.join(F.broadcast(frequent), "token", "left").select("id", F.when(F.col("frequent"), F.col("token")).otherwise(other).alias("token"))
+
+
+def company_features(spark: SparkSession, tables_dir: str, *left_out: str) -> DataFrame:
     """(id, label, in_holdout, tokens, log_size): one row per non-null company id.
 
     Tokens are ``trait=value`` strings for batch, team-size band, industries, tags, badges,
     countries, founders' schools and prior employers, and the description terms; status is
-    not used.
+    not used, and neither are the traits ``left_out``.
     """
     from cohortlens.plans.outcomes import team_size_band, trait_links
 
@@ -254,19 +262,13 @@ def company_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("teamSize").alias("team_size"),
         F.collect_set("batch").alias("batches"),
     )
-    traits = trait_links(spark, tables_dir).where(F.col("trait") != F.lit("region"))
+    traits = trait_links(spark, tables_dir).where(~F.col("trait").isin("region", *left_out))
     regions = prepared(spark, tables_dir, "regions").where(
         F.col("id").isNotNull() & F.col("country").isNotNull()
     ).select("id", F.lit("country").alias("trait"), F.col("country").alias("value"))
     terms = company_terms(companies).select("id", F.lit("term").alias("trait"), F.col("term").alias("value"))
-    tokens = (
-        traits.unionByName(regions)
-        .unionByName(terms)
-        .select("id", F.concat_ws("=", "trait", "value").alias("token"))
-        .distinct()
-        .groupBy("id")
-        .agg(F.collect_list("token").alias("trait_tokens"))
-    )
+    links = traits.unionByName(regions).unionByName(terms).select("id", F.concat_ws("=", "trait", "value").alias("token")).distinct()
+    tokens = limit_vocabulary(stored(links, "company-tokens")).groupBy("id").agg(F.collect_set("token").alias("trait_tokens"))
     out = base.join(tokens, "id", "left").select(
         "id",
         F.coalesce(F.col("_acq"), F.lit(0)).cast("int").alias("label"),
@@ -287,7 +289,7 @@ def acquisition_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared folder."""
     from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, VectorAssembler
+    from pyspark.ml.feature import CountVectorizer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     run = new_run_dir(spark, "acquisition_model")
@@ -297,8 +299,8 @@ def acquisition_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = spark.read.parquet(f"{run}/features")
     pipeline = Pipeline(
         stages=[
-            HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=MODEL_FEATURES, binary=True),
-            VectorAssembler(inputCols=["hashed", "log_size"], outputCol="features"),
+            CountVectorizer(inputCol="tokens", outputCol="counted", binary=True),
+            VectorAssembler(inputCols=["counted", "log_size"], outputCol="features"),
             LogisticRegression(
                 featuresCol="features", labelCol="label", maxIter=MODEL_ITERATIONS, regParam=0.01,
                 elasticNetParam=0.0, standardization=False,

@@ -9,9 +9,10 @@ as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.statistics import two_sided_normal
 from cohortlens.functions.text import country_key
 from cohortlens.operators.tables import ranked_top_n
 from cohortlens.plans.common import (
@@ -23,6 +24,7 @@ from cohortlens.plans.common import (
     rate,
 )
 from cohortlens.plans.reference_sql import prepared_cte
+from cohortlens.workspace import stored
 
 
 def _flag(status: str) -> F.Column:
@@ -288,6 +290,50 @@ def success_traits_by_batch(
     )
 
 
+def adjust_for_many_tests(tests: DataFrame, p_value: str = "p_value") -> DataFrame:
+    """Add ``q_value``: p-values adjusted by Benjamini-Hochberg over all rows that have one.
+
+    Rows are ranked within ranges of p-values first and then across the ranges, so no task sorts them all."""
+    tested = tests.where(F.col(p_value).isNotNull()).withColumn("_range", F.floor(F.col(p_value) * 1000))
+    ranges = tested.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    up = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("_range", F.coalesce(F.sum("_n").over(up), F.lit(0)).alias("_before"), F.sum("_n").over(Window.partitionBy()).alias("_all"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(p_value)) + F.col("_before")
+    raw = tested.join(ranges, "_range").withColumn("_raw", F.col(p_value) * F.col("_all") / place)
+    # The smallest of all rows with a p-value at least as large.
+    lowest = raw.groupBy("_range").agg(F.min("_raw").alias("_low"))
+    after = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    lowest = lowest.select("_range", F.coalesce(F.min("_low").over(after), F.lit(1.0)).alias("_after"))
+    within = F.min("_raw").over(Window.partitionBy("_range").orderBy(F.desc(p_value)))
+    adjusted = raw.join(lowest, "_range").withColumn("q_value", F.least(within, "_after"))
+    untested = tests.where(F.col(p_value).isNull()).withColumn("q_value", F.lit(None).cast("double"))
+    return adjusted.select(*tests.columns, "q_value").unionAll(untested)
+
+
+def success_trait_effects(spark: SparkSession, tables_dir: str, min_companies: int = 30) -> DataFrame:
+    """Per trait value: how much more often its companies are acquired than others of the same batch.
+
+    Batches are strata: older ones are acquired more often, whatever their traits. Counts per batch are combined to one
+    odds ratio (Mantel-Haenszel) and tested against chance."""
+    companies = prepared(spark, tables_dir, "companies").where("id IS NOT NULL")
+    batches = companies.where("batch <> ''").groupBy("id").agg(F.upper(F.min("batch")).alias("batch"))
+    members = stored(company_outcomes(companies).join(batches, "id").select("id", "batch", F.col("acquired").cast("int").alias("won")), "batch-members")
+    sizes = members.groupBy("batch").agg(F.count(F.lit(1)).cast("double").alias("N"), F.sum("won").cast("double").alias("M"))
+    held = trait_links(spark, tables_dir).join(members, "id").groupBy("trait", "value", "batch")
+    strata = held.agg(F.count(F.lit(1)).cast("double").alias("K"), F.sum("won").cast("double").alias("A")).join(sizes, "batch")
+    effects = strata.groupBy("trait", "value").agg(
+        F.sum("K").cast("bigint").alias("n_companies"), F.sum("A").cast("bigint").alias("n_acquired"),
+        F.expr("sum(A * (N - M - K + A) / N)").alias("more"), F.expr("sum((K - A) * (M - A) / N)").alias("less"),
+        F.expr("sum(A - K * M / N)").alias("surplus"),
+        F.expr("sqrt(sum(CASE WHEN N > 1 THEN K * M * (N - K) * (N - M) / (N * N * (N - 1)) ELSE 0 END))").alias("spread"),
+    ).where(F.col("n_companies") >= min_companies)
+    tests = effects.select(
+        "trait", "value", "n_companies", "n_acquired", F.expr("try_divide(more, less)").alias("odds_ratio"),
+        two_sided_normal(F.expr("try_divide(surplus, spread)")).alias("p_value"),
+    )
+    return adjust_for_many_tests(stored(tests, "trait-tests"))
+
+
 def top_success_traits(
     spark: SparkSession, tables_dir: str, n: int = 20, min_companies: int = 30
 ) -> DataFrame:

@@ -4,7 +4,7 @@ how long acquisitions take.
 The feed is a table of updates (``company_updates``): company id, reported status and head count, when the change took effect
 and when the message came in. Messages arrive late, repeated and in any order.
 
-``WeeklyCounts`` and ``DirectoryRefresh`` take the feed in as a stream. With the default trigger they process what
+``WeeklyCounts``, ``LatestValues`` and ``DirectoryRefresh`` take the feed in as a stream. With the default trigger they process what
 is there and end. With ``trigger={"processingTime": "1 minute"}`` they run until their queries are stopped. They keep their
 tables and checkpoints in one folder each; started again with it, they go on where they stopped.
 Each micro-batch writes files of its own, which a retry replaces, so no update counts twice.
@@ -131,25 +131,25 @@ class WeeklyCounts:
         return _read_batches(self.spark, f"{self.folder}/set_aside", UPDATES)
 
 
-class DirectoryRefresh:
-    """The published companies with the latest status and head count that the feed reports.
+class LatestValues:
+    """The latest status and head count that the feed reports for each id.
 
     Each is the non-NULL value with the latest moment; of several at one moment, the greatest. That holds for any order of the
-    updates and however often they are repeated. So each micro-batch keeps just the latest values of its ids, and the
-    latest of these are taken when the directory is read. The topic itself is never written again."""
+    updates and however often they are repeated. So each micro-batch writes just the latest values of its ids, and the
+    latest of these are taken when they are read. Updates without an id or a moment are ignored."""
 
     LATEST = "id bigint, status struct<at: timestamp_ntz, value: string>, size struct<at: timestamp_ntz, value: float>"
 
-    def __init__(self, spark: SparkSession, store: TopicStore, folder: str):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.store = store
         self.folder = folder.rstrip("/")
 
-    def start(self, feed: Feed, *, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-        """Take in the updates that weren't seen yet. Those whose id no published row has are set aside."""
+    def start(
+        self, feed: Feed, *, known_ids: DataFrame | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    ) -> StreamingQuery:
+        """Take in the updates that weren't seen yet. Those of ids other than ``known_ids`` are set aside."""
         own = stream_session(self.spark)
         updates = feed.subscribe(own, max_files_per_trigger).where("id IS NOT NULL AND updated_at IS NOT NULL")
-        listed = stored(read_published(own, self.store, "companies").select("id").distinct(), "published-ids")
 
         def take_in(batch: DataFrame, part: str) -> None:
             batch.persist()
@@ -157,22 +157,67 @@ class DirectoryRefresh:
                 F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("updated_at").alias("at"), F.col(c).alias("value")))).alias(name)
                 for c, name in (("status", "status"), ("teamSize", "size"))
             ])
-            latest.join(listed, "id", "left_semi").write.mode("overwrite").parquet(f"{self.folder}/latest/{part}")
-            batch.join(listed, "id", "left_anti").distinct().write.mode("overwrite").parquet(f"{self.folder}/set_aside/{part}")
+            if known_ids is not None:
+                latest = latest.join(known_ids, "id", "left_semi")
+                batch.join(known_ids, "id", "left_anti").distinct().write.mode("overwrite").parquet(f"{self.folder}/set_aside/{part}")
+            latest.write.mode("overwrite").parquet(f"{self.folder}/latest/{part}")
             batch.unpersist()
 
-        return _start(updates, self.folder, "refresh", take_in, trigger)
+        return _start(updates, self.folder, "latest", take_in, trigger)
+
+    def values(self) -> DataFrame:
+        """``id``, ``latest_status`` and ``latest_size`` as of now."""
+        parts = _read_batches(self.spark, f"{self.folder}/latest", self.LATEST)
+        return parts.groupBy("id").agg(F.max("status")["value"].alias("latest_status"), F.max("size")["value"].alias("latest_size"))
+
+    def set_aside(self) -> DataFrame:
+        return _read_batches(self.spark, f"{self.folder}/set_aside", UPDATES).distinct()
+
+
+class DirectoryRefresh:
+    """The published companies with the latest status and head count that the feed reports. The topic
+    itself is never written again. Updates whose id no published row has are set aside."""
+
+    def __init__(self, spark: SparkSession, store: TopicStore, folder: str):
+        self.spark = spark
+        self.store = store
+        self.latest = LatestValues(spark, folder)
+
+    def start(self, feed: Feed, **options) -> StreamingQuery:
+        listed = stored(read_published(self.spark, self.store, "companies").select("id").distinct(), "published-ids")
+        return self.latest.start(feed, known_ids=listed, **options)
 
     def companies(self) -> DataFrame:
         """The published rows, brought up to date."""
-        parts = _read_batches(self.spark, f"{self.folder}/latest", self.LATEST)
-        latest = parts.groupBy("id").agg(F.max("status").alias("latest_status"), F.max("size").alias("latest_size"))
         published = read_published(self.spark, self.store, "companies")
-        new = {"status": F.coalesce("latest_status.value", "status"), "teamSize": F.coalesce("latest_size.value", "teamSize")}
-        return published.join(latest, "id", "left").select([new.get(c, F.col(c)).alias(c) for c in published.columns])
+        new = {"status": F.coalesce("latest_status", "status"), "teamSize": F.coalesce("latest_size", "teamSize")}
+        return published.join(self.latest.values(), "id", "left").select([new.get(c, F.col(c)).alias(c) for c in published.columns])
 
     def set_aside(self) -> DataFrame:
-        return _read_batches(self.spark, f"{self.folder}/set_aside", UPDATES).distinct()
+        return self.latest.set_aside()
+
+
+def industry_board(latest: DataFrame, industries: DataFrame) -> DataFrame:
+    """How each top-level industry is doing, from the latest values of each id: companies, acquired and
+    inactive ones, and people employed by the rest."""
+    links = industries.where("id IS NOT NULL AND industry IS NOT NULL").select("id", top_industry("industry").alias("top_industry")).distinct()
+    closed = F.coalesce(F.col("latest_status").isin("Acquired", "Inactive"), F.lit(False))
+    return latest.join(links, "id").groupBy("top_industry").agg(
+        F.count(F.lit(1)).alias("n_companies"), F.count_if(F.col("latest_status") == "Acquired").alias("n_acquired"),
+        F.count_if(F.col("latest_status") == "Inactive").alias("n_inactive"),
+        F.coalesce(F.sum(F.when(~closed, F.col("latest_size").cast("double"))), F.lit(0.0)).alias("headcount"),
+    )
+
+
+def live_industry_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each top-level industry is doing by the change feed. The board is worked out from the latest values
+    whenever it is read, so a company that changes leaves its old count."""
+    run = new_run_dir(spark, "live_industry_board")
+    feed = Feed(spark, f"{run}/feed")
+    feed.add(read_updates(spark, tables_dir))
+    latest = LatestValues(spark, run)
+    drain(latest.start(feed))
+    return industry_board(latest.values(), prepared(spark, tables_dir, "industries"))
 
 
 def weekly_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,13 +280,13 @@ def acquisition_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, over the raw tables as views).
 
-_UPDATES_SQL = f"""u AS (
+UPDATES_SQL = f"""u AS (
   SELECT id, trim(CASE WHEN status IN ({NA_SQL}) THEN NULL ELSE status END, {WS_SQL}) AS status,
          CASE WHEN isnan(teamSize) THEN NULL ELSE teamSize END AS teamSize, updated_at, received_at
   FROM company_updates)"""
 
 WEEKLY_STATUS_CHANGES_SQL = f"""
-WITH {_UPDATES_SQL},
+WITH {UPDATES_SQL},
 d AS (SELECT DISTINCT id, status, teamSize, updated_at FROM u
       WHERE status IS NOT NULL AND id IS NOT NULL
         AND received_at >= updated_at AND received_at - updated_at <= INTERVAL '{GRACE_DAYS}' DAY)
@@ -250,7 +295,7 @@ FROM d GROUP BY ALL
 """
 
 REFRESH_DIRECTORY_SQL = f"""
-WITH {cleaned_cte("companies", "c")}, {_UPDATES_SQL},
+WITH {cleaned_cte("companies", "c")}, {UPDATES_SQL},
 s AS (SELECT id, max({{'at': updated_at, 'v': status}}) AS s FROM u
       WHERE updated_at IS NOT NULL AND status IS NOT NULL GROUP BY id),
 t AS (SELECT id, max({{'at': updated_at, 'v': teamSize}}) AS t FROM u
@@ -261,7 +306,7 @@ FROM c LEFT JOIN s ON c.id = s.id LEFT JOIN t ON c.id = t.id
 """
 
 COMPANY_STATUS_HISTORY_SQL = f"""
-WITH {_UPDATES_SQL},
+WITH {UPDATES_SQL},
 m AS (SELECT id, updated_at, max(status) AS status FROM u
       WHERE id IS NOT NULL AND status IS NOT NULL AND updated_at IS NOT NULL GROUP BY ALL),
 c AS (SELECT *, lag(status) OVER (PARTITION BY id ORDER BY updated_at) AS before FROM m)
@@ -270,7 +315,7 @@ FROM c WHERE before IS DISTINCT FROM status
 """
 
 ACQUISITION_TIMING_SQL = f"""
-WITH {_UPDATES_SQL}, {prepared_cte("industries", "i")},
+WITH {UPDATES_SQL}, {prepared_cte("industries", "i")},
 v AS (SELECT * FROM u WHERE id IS NOT NULL AND updated_at IS NOT NULL),
 e AS (SELECT id, min(updated_at) AS start, min(updated_at) FILTER (WHERE status IN ('Acquired', 'Inactive')) AS stop,
              min(updated_at) FILTER (WHERE status = 'Acquired') AS sold FROM v GROUP BY id),
@@ -283,3 +328,15 @@ r AS (SELECT a.top_industry, a.months, count(*) AS n_at_risk, count(*) FILTER (W
       JOIN x b ON b.top_industry = a.top_industry AND b.months >= a.months GROUP BY ALL)
 SELECT *, 1 - product(1 - n_acquired / n_at_risk) OVER (PARTITION BY top_industry ORDER BY months) AS acquired_share FROM r
 """
+
+LIVE_INDUSTRY_BOARD_SQL = f"""
+WITH {UPDATES_SQL}, {prepared_cte("industries", "i")},
+l AS (SELECT id, (max({{'at': updated_at, 'v': status}}) FILTER (WHERE status IS NOT NULL)).v AS status,
+             (max({{'at': updated_at, 'v': teamSize}}) FILTER (WHERE teamSize IS NOT NULL)).v AS size
+      FROM u WHERE id IS NOT NULL AND updated_at IS NOT NULL GROUP BY id),
+t AS (SELECT DISTINCT id, {TOP_INDUSTRY_SQL} AS top_industry FROM i WHERE id IS NOT NULL AND industry IS NOT NULL)
+SELECT top_industry, count(*) AS n_companies, count(*) FILTER (WHERE status = 'Acquired') AS n_acquired,
+       count(*) FILTER (WHERE status = 'Inactive') AS n_inactive,
+       coalesce(sum(CAST(size AS DOUBLE)) FILTER (WHERE coalesce(status NOT IN ('Acquired', 'Inactive'), TRUE)), 0) AS headcount
+FROM l JOIN t USING (id) GROUP BY top_industry
+"""

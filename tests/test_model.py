@@ -7,7 +7,7 @@ import os
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from cohortlens.plans import mining
+from cohortlens.plans import forecasts, mining
 
 
 def test_scores_every_id_and_ranks_holdout(spark, sf001):
@@ -41,3 +41,36 @@ def test_holdout_statuses_change_no_score(spark, sf0001, tmp_path):
         {r["id"]: round(r["p_acquired"], 4) for r in mining.acquisition_model(spark, str(d)).collect()} for d in (sf0001, tmp_path)
     ]
     assert scores[0] == scores[1]
+
+
+def test_ranks_a_larger_holdout_well(spark, sf01):
+    holdout = mining.acquisition_model(spark, sf01).where("in_holdout").withColumn("label", F.col("label").cast("double")).cache()
+    assert holdout.where("label = 1").count() >= 100
+    assert BinaryClassificationEvaluator(rawPredictionCol="p_acquired", labelCol="label").evaluate(holdout) >= 0.70
+
+
+def test_rare_tokens_share_features(spark):
+    links = [(i, f"often{i % 3}") for i in range(30)] + [(i, f"rare{i}") for i in range(30)]
+    limited = mining.limit_vocabulary(spark.createDataFrame(links, "id int, token string"), size=3, others=4).collect()
+    assert len(limited) == 60
+    assert {r["token"] for r in limited} == {f"often{k}" for k in range(3)} | {f"other={k}" for k in range(4)}
+
+
+def test_industries_are_predicted_better_than_by_the_largest(spark, sf01):
+    rows = forecasts.predicted_industries(spark, sf01).cache()
+    assert rows.count() == rows.select("id").distinct().count() and rows.where("predicted_industry IS NULL").count() == 0
+    holdout = rows.where("in_holdout AND listed_industry IS NOT NULL")
+    largest = holdout.groupBy("listed_industry").count().orderBy(F.desc("count")).first()["count"]
+    assert holdout.count() >= 1000
+    assert holdout.where("predicted_industry = listed_industry").count() >= largest + 0.10 * holdout.count()
+
+
+def test_held_out_industries_change_no_prediction(spark, sf0001, tmp_path):
+    for table in os.listdir(sf0001):
+        if table != "industries.parquet":
+            (tmp_path / table).symlink_to(os.path.join(sf0001, table))
+    industries = spark.read.parquet(f"{sf0001}/industries.parquet")
+    held_out = F.pmod("id", F.lit(mining.HOLDOUT_MODULUS)) == 0
+    industries.withColumn("industry", F.when(held_out, "Made up").otherwise(F.col("industry"))).write.parquet(str(tmp_path / "industries.parquet"))
+    found = [{r["id"]: r["predicted_industry"] for r in forecasts.predicted_industries(spark, str(d)).collect()} for d in (sf0001, tmp_path)]
+    assert found[0] == found[1]
