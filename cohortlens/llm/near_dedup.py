@@ -18,7 +18,8 @@ Two documents are linked when the Jaccard similarity of their sets of five-word
 
 A text with fewer than five words has its whole word sequence as one shingle; one without words
 (NULL, empty, blank) is linked with nothing. Repeated rows are copies of each other. Rows with a
-NULL id take part, but a component is named by its smallest id that is not NULL.
+NULL id take part, but a component is named by its smallest id that is not NULL. In a component
+without any id, no row can stand for the others by its id, so all are kept.
 """
 
 from __future__ import annotations
@@ -47,9 +48,6 @@ DOUBLES = 12
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 2_000_000
 
-# Two linked sets agree in fewer than this many of all 31 minhashes about 4 times in a million.
-LEAST_AGREEMENT = 12
-
 
 def minhashes(shingles: np.ndarray, n: int = SINGLES + 2 * DOUBLES) -> np.ndarray:
     """The smallest value of the set under each of ``n`` hash functions, as 32-bit integers."""
@@ -167,8 +165,8 @@ def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _likely_pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of the pairs within meetings that may be linked: from different components, of like
-    sizes and with many equal minhashes. A pair that shares several tables counts in the first."""
+    """Positions of the pairs within meetings that may be linked: from different components and of like
+    sizes. A pair that shares several tables counts in the first."""
     meeting, block, other, table, n, component = (
         rows.column(c).to_numpy() for c in ("meeting", "block", "other", "table", "n", "component")
     )
@@ -186,7 +184,7 @@ def _likely_pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         same = lowest[one] == lowest[two]
         single = same[:, :SINGLES].argmax(axis=1)
         double = (same[:, SINGLES::2] & same[:, SINGLES + 1 :: 2]).argmax(axis=1)
-        likely = (same.sum(axis=1) >= LEAST_AGREEMENT) & (single * DOUBLES + double == table[one])
+        likely = single * DOUBLES + double == table[one]
         yield one[likely], two[likely]
 
 
@@ -251,7 +249,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     involved = nodes.join(shared.select("node").distinct(), "node").select("node", F.col("id").alias("own_id"), F.col("text_key").alias("own_key"))
     texts = _keyed(docs, id_column, text_column).join(involved, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key")))
-    sets = stored(texts.select("node", "text").mapInArrow(to_sets, "node bigint, shingles binary"), "shingle-sets")
+    # Repeated rows match alike; one of them is enough.
+    sets = stored(texts.select("node", "text").dropDuplicates(["node"]).mapInArrow(to_sets, "node bigint, shingles binary"), "shingle-sets")
 
     links = stored(_confirmed(_pairs_with_centres(shared), sets), "links")
     member = _mixed_buckets(shared, connected_components(links))

@@ -43,6 +43,7 @@ KEY_WORDS = r"(?i)(?:token|secret|passw|api|key|account|card|iban|konto|cuenta|c
 LABELERS = ("shape", "gazetteer", "context", "checksum")
 FEATURES = ("kind", "length", "before", "after", "mixed")
 ROUNDS = 30
+MOST_DIGITS = 19
 
 
 def _pieces(text: Column, kind: str) -> Column:
@@ -118,10 +119,11 @@ def find_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         _vote(whole, ~whole).alias("shape"),
         _vote(digits.rlike(ISSUER_PREFIXES) & is_number | F.col("before").rlike(KEY_WORDS), is_number).alias("gazetteer"),
         _vote(quoted, last.rlike("[A-Za-z.,/-]") | next_.rlike("[A-Za-z/-]")).alias("context"),
-        _vote(_luhn(digits) & is_number, is_number).alias("checksum"),
+        # No account number has more digits, and a text can hold millions in a row.
+        _vote(F.when(n <= MOST_DIGITS, _luhn(digits)).otherwise(False) & is_number, is_number).alias("checksum"),
         F.least(F.floor(F.char_length("match") / 4), F.lit(16)).cast("string").alias("length"),
         character(last).alias("before"), character(next_).alias("after"),
-        F.col("match").rlike("[0-9].*[A-Za-z]|[A-Za-z].*[0-9]").cast("string").alias("mixed"),
+        (F.col("match").rlike("[0-9]") & F.col("match").rlike("[A-Za-z]")).cast("string").alias("mixed"),
     )
 
 

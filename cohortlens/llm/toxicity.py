@@ -30,6 +30,9 @@ from cohortlens.workspace import stored
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_EXAMPLES = 10_000
+
+# The share of toxic texts is taken to be at most this, as the risk isn't defined without clean ones.
+MOST_TOXIC = 0.999
 MEMBERS = 3
 BUCKET_BITS = 18
 MIN_DEVIATIONS = 3.5
@@ -110,7 +113,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
         .withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(MEMBERS)))
     )
     examples = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
-    prior = min(prior, 0.5)
+    prior = min(prior, MOST_TOXIC)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,9 +4,9 @@ import hashlib
 import random
 from collections import defaultdict
 from itertools import combinations
-from math import comb
 
 from cohortlens.llm import exact_dedup, near_dedup
+from cohortlens.workspace import stored
 
 
 def fold(text):
@@ -59,10 +59,24 @@ def test_near_copies(documents, corpus):
     assert len(set(component.values())) < len(sets) - 15
 
 
-def test_hardly_any_linked_pair_is_dropped_before_the_exact_comparison():
-    n, alike = near_dedup.SINGLES + 2 * near_dedup.DOUBLES, near_dedup.MIN_PERCENT / 100
-    lost = sum(comb(n, k) * alike**k * (1 - alike) ** (n - k) for k in range(near_dedup.LEAST_AGREEMENT))
-    assert lost < 5e-6
+def test_repeated_rows_bring_no_more_links(spark, monkeypatch):
+    """Made-up near copies, each repeated many times, some without an id."""
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join(["other", *words[1:]])]
+    tables = {}
+
+    def counted(df, label, **options):
+        tables[label] = stored(df, label, **options)
+        return tables[label]
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    sizes = []
+    for copies in (1, 300):
+        rows = [(None if k % 2 else 5, text) for text in texts for k in range(copies)]
+        found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+        assert {r["component_id"] for r in found} == {5}
+        sizes.append([tables[label].count() for label in ("shingle-sets", "links", "joining-links")])
+    assert sizes[0] == sizes[1] == [2, 1, 0]
 
 
 def test_near_copies_of_odd_tables(repeated_rows, no_documents):

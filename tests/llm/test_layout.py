@@ -78,3 +78,17 @@ def test_shards(documents, corpus, no_documents, repeated_rows, tmp_path):
     assert sharding.assign_shards(repeated_rows, 7).select("shard", "slot").distinct().count() == repeated_rows.count()
     sharding.write_shards(documents, shards, str(tmp_path / "out"))
     assert documents.sparkSession.read.parquet(str(tmp_path / "out")).count() == documents.count()
+
+
+def test_texts_with_a_common_start_are_told_apart(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "'a' AS text", "concat('crawl-', id % 4) AS source")
+    shards = sharding.assign_shards(docs, 4, ("source",)).join(docs, "doc_id")
+    assert shards.select("shard", "source").distinct().count() == 4
+
+
+def test_rows_that_share_an_id_are_written_once_each(spark, tmp_path):
+    rows = [(1, "a", "x"), (1, "b", "y"), (1, "b", "y"), (None, "c", "z"), (None, None, "z")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, shard_name string").repartition(3)
+    sharding.write_shards(docs, sharding.assign_shards(docs, 2, ("size",)), str(tmp_path / "out"))
+    written = spark.read.parquet(str(tmp_path / "out")).select(docs.columns)
+    assert sorted(map(tuple, written.collect()), key=repr) == sorted(rows, key=repr)

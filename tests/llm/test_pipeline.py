@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -13,3 +15,27 @@ def test_leaking_documents_are_told_apart_by_their_text(spark, tmp_path):
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect()), key=str) == sorted([r for r in rows if r[1] != leak], key=str)
+
+
+def test_a_column_named_like_the_score_is_kept(spark, tmp_path):
+    """Made-up texts, every third one toxic."""
+    rows = [(i, f"word{i % 7} word{i % 11} word{i % 13}" + " vile" * (i % 3 == 0), f"own {i}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxicity string")
+    docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    left = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect())) == [r for r in rows if r[0] % 3]
+
+
+def test_all_stages(spark, sf0001):
+    """Packed pieces come from documents that every stage kept, each of them whole."""
+    docs = corpus_pipeline.table(spark, sf0001, "documents")
+    left = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        before, left = left, corpus_pipeline.stored(stage(spark, left, sf0001), "test-stage")
+        assert left.columns == docs.columns and 0 < left.count() <= before.count()
+        assert left.exceptAll(before).count() == 0
+    pieces = corpus_pipeline.run(spark, sf0001)
+    assert {r[0] for r in pieces.select("doc_id").collect()} == {r[0] for r in left.select("doc_id").collect()}
+    used = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert used.where("n != end OR end > 1024").count() == 0

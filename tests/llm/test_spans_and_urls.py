@@ -88,3 +88,10 @@ def test_digest_columns(spark, documents, tmp_path):
     result = queries.personal_data_spans(spark, str(tmp_path))
     assert result.columns == ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"]
     assert result.count() == documents.count()
+
+
+def test_very_long_runs_of_digits(spark):
+    texts = ["7" * 2_000_000, "call 1" + "23" * 700_000, "4111 1111 1111 1111 " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    found = {r[0]: len([s for s in r[1] if s["exact"]]) for r in personal_data.personal_spans(docs).collect()}
+    assert found == {i: len(list(exact_spans(t))) for i, t in enumerate(texts)}
