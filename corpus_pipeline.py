@@ -21,7 +21,9 @@ from cohortlens.workspace import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that the classifier finds toxic; it learns from the labelled ones."""
     weights = toxicity.fit(docs, table(spark, tables_dir, "labels"))
-    return toxicity.score(docs, weights).where("toxicity < 0.5").select(*[f"`{c}`" for c in docs.columns])
+    # Whole rows are carried along, so that a column of their own named like the score stays as it is.
+    rows = docs.select("text", F.struct(*[f"`{c}`" for c in docs.columns]).alias("document"))
+    return toxicity.score(rows, weights).where("toxicity < 0.5").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
