@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cohortlens.workspace import stored
 
 
 def test_leaking_documents_are_told_apart_by_their_text(spark, tmp_path):
@@ -27,15 +28,21 @@ def test_a_column_named_like_the_score_is_kept(spark, tmp_path):
     assert sorted(map(tuple, left.collect())) == [r for r in rows if r[0] % 3]
 
 
-def test_all_stages(spark, sf0001):
-    """Packed pieces come from documents that every stage kept, each of them whole."""
+def test_all_stages(spark, sf0001, monkeypatch):
+    """Packed pieces come from documents that every stage kept."""
     docs = corpus_pipeline.table(spark, sf0001, "documents")
-    left = docs
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        before, left = left, corpus_pipeline.stored(stage(spark, left, sf0001), "test-stage")
-        assert left.columns == docs.columns and 0 < left.count() <= before.count()
-        assert left.exceptAll(before).count() == 0
+    results = [docs]
+
+    def kept(df, label):
+        results.append(stored(df, label))
+        return results[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "stored", kept)
     pieces = corpus_pipeline.run(spark, sf0001)
-    assert {r[0] for r in pieces.select("doc_id").collect()} == {r[0] for r in left.select("doc_id").collect()}
+    stages = results[: len(corpus_pipeline.STAGES)]
+    for before, after in zip(stages, stages[1:]):
+        assert after.columns == docs.columns and after.exceptAll(before).count() == 0
+    assert 0 < stages[-1].count() < docs.count()
+    assert {r[0] for r in pieces.select("doc_id").collect()} == {r[0] for r in stages[-1].select("doc_id").collect()}
     used = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
     assert used.where("n != end OR end > 1024").count() == 0
