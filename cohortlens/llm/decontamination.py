@@ -4,20 +4,22 @@ A benchmark item is short and a document may be very long, so their Jaccard simi
 What counts is containment: the share of the item's word shingles that the document holds. The
 search is a containment MinHash:
 
-1. Items are partitioned by size. An item of up to ``SMALL_ITEM`` shingles is represented by all of
-   them; larger items, by the shingles that are smallest under each of ``N_HASHES`` hash functions.
-   Each such minimum lies in a document with a probability equal to the containment, so a document
-   holding 75 % of an item misses all of them about once in 10^19 cases.
-2. Documents are read once, whole. A document's shingles are looked up among the representatives,
-   which gives candidate items.
-3. Candidates are verified on exact shingle sets.
-
-Documents never move between tasks and nothing about them reaches Spark's driver. The items do:
-they are sent to the tasks in blocks of at most ``BLOCK_SHINGLES`` shingles, and documents are read
-once per block, so a benchmark collection of any size is searched in bounded memory.
+1. Items are partitioned by size. A larger item is searched by the shingles that are smallest under
+   each of ``N_HASHES`` hash functions. Each such minimum lies in a document with a probability equal
+   to the containment, so a document holding 75 % of an item misses all of them about once in 10^19
+   cases. An item of up to ``SMALL_ITEM`` shingles needs no luck: a document that holds enough of it can
+   lack only a few, so one shingle more than these is searched, the rarest in the benchmark first.
+2. Documents are read once, whole. Only shingles that some item may have leave the task, and only from
+   documents with a shingle that is searched for. Joined on the shingle, they give candidate items.
+3. Candidates are verified on exact shingle sets, by joins.
+
+Items are shingled in tasks. All that passes through Spark's driver is two bit maps of a fixed size that
+tell which shingles may belong to an item. A benchmark with many more shingles than ``FILTER_BITS`` has
+positions makes them less selective, but loses nothing.
 
 An item with fewer than five words is one shingle of that length. NULL, empty or whitespace-only
-texts and items match nothing. Repeated items are reported once each by their ids.
+texts and items match nothing. Repeated items are searched once and reported once each by their ids;
+repeated documents are reported once each.
 """
 
 from __future__ import annotations
@@ -27,98 +29,90 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.hashing import SHINGLE_WORDS, mix, sequence_hashes, shingle_sets, text_bytes, word_hashes
+from cohortlens.llm.hashing import SHINGLE_WORDS, mix, row_runs, sequence_hashes, shingle_sets, text_bytes, word_hashes
+from cohortlens.workspace import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_CONTAINMENT = 0.75
 SMALL_ITEM = 32
 N_HASHES = 32
-BLOCK_SHINGLES = 2_000_000
+FILTER_BITS = 26
 
 
-def representatives(shingles: np.ndarray) -> np.ndarray:
-    """The shingles an item is searched by."""
-    if len(shingles) <= SMALL_ITEM:
-        return shingles
+def minima(shingles: np.ndarray) -> np.ndarray:
+    """The shingles that are smallest under each hash function."""
     seeds = mix(np.arange(1, N_HASHES + 1, dtype=np.uint64))
     return np.unique([shingles[np.argmin(mix(shingles ^ seed))] for seed in seeds])
 
 
-def overlapping(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Which ``values`` are among the sorted ``keys``."""
-    at = np.searchsorted(keys, values)
-    at[at == len(keys)] = 0
-    return keys[at] == values
-
-
-class ItemIndex:
-    """One block of items: their exact shingle sets and an index over their representatives."""
-
-    def __init__(self, items: list[tuple[int, int, np.ndarray]]):
-        """``items`` holds (item number, words per shingle, shingle set)."""
-        self.numbers = [number for number, _, _ in items]
-        self.widths = sorted({width for _, width, _ in items})
-        self.sets = [shingles for _, _, shingles in items]
-        keys = [representatives(s) for s in self.sets]
-        owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-        keys = np.concatenate(keys)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.owners = keys[order], owner[order]
-        self.seen = np.zeros(1 << 20, dtype=bool)
-        self.seen[self.keys >> np.uint64(44)] = True
-
-    def candidates(self, shingles: np.ndarray) -> np.ndarray:
-        """Items of which at least one representative is among ``shingles``."""
-        low = np.searchsorted(self.keys, shingles, "left")
-        high = np.searchsorted(self.keys, shingles, "right")
-        hit = high > low
-        return np.unique(np.concatenate([self.owners[a:b] for a, b in zip(low[hit], high[hit])] or [self.owners[:0]]))
-
-    def search(self, column: pa.Array, threshold: float) -> Iterator[tuple[int, int, int, int]]:
-        """(text number, item number, shared shingles, item's shingles) for all items contained."""
-        words, at = word_hashes(*text_bytes(column))
-        by_width = {width: sequence_hashes(words, width) for width in self.widths}
-        found: dict[int, list[np.uint64]] = {}
-        for width, shingles in by_width.items():
-            hits = np.flatnonzero(self.seen[shingles >> np.uint64(44)])
-            hits = hits[overlapping(shingles[hits], self.keys)]
+def lists(values: list[np.ndarray]) -> pa.Array:
+    """An Arrow column with one list of 64-bit integers per array."""
+    ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
+    flat = np.concatenate([*values, np.zeros(0, dtype=np.uint64)]).astype(np.uint64)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
+
+
+def shingle_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per item with words: words per shingle, its shingle set and, for larger items, its minima."""
+    for batch in batches:
+        for low, n in row_runs(batch.column(1)):
+            ids, texts = batch.column(0).slice(low, n), batch.column(1).slice(low, n)
+            n_words = np.diff(word_hashes(*text_bytes(texts))[1])
+            sets = list(shingle_sets(texts))
+            searched = [minima(s) if len(s) > SMALL_ITEM else s[:0] for s in sets]
+            rows = [ids, pa.array(np.minimum(n_words, SHINGLE_WORDS)), lists(sets), lists(searched)]
+            yield pa.RecordBatch.from_arrays(rows, names=["id", "width", "shingles", "searched"]).filter(pa.array(n_words > 0))
+
+
+def searched_shingles(items: DataFrame, threshold: float) -> DataFrame:
+    """(item, shingle): what each item is searched by."""
+    large = items.select("item", F.explode("searched").alias("shingle"))
+    links = items.select("item", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    uses = links.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"))
+    small = links.where(F.col("n") <= SMALL_ITEM).join(uses, "shingle").groupBy("item", "n").agg(F.array_sort(F.collect_list(F.struct("uses", "shingle"))).alias("rarest"))
+    may_lack = F.col("n") - F.ceil(F.lit(threshold) * F.col("n"))
+    return large.unionAll(small.select("item", F.explode(F.slice("rarest", F.lit(1), (may_lack + 1).cast("int"))).alias("s")).select("item", "s.shingle"))
+
+
+def bit_map(shingles: DataFrame) -> np.ndarray:
+    """A map of ``2 ** FILTER_BITS`` bits with one set for each value of the column ``shingle``."""
+    at = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
+    words = shingles.select(F.shiftright(at, 6).alias("word"), F.expr("shiftleft(1L, CAST(shiftrightunsigned(shingle, {}) & 63 AS INT))".format(64 - FILTER_BITS)).alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def marked(bits: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Which shingles have their bit set."""
+    at = shingles >> np.uint64(64 - FILTER_BITS)
+    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) != 0
+
+
+def possible_shingles(texts: pa.Array, widths: list[int], known: np.ndarray, searched: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(text number, distinct shingles that items may have) for texts with one that is searched for."""
+    for low, n in row_runs(texts):
+        words, at = word_hashes(*text_bytes(texts.slice(low, n)))
+        owners, found = [], []
+        for width in widths:
+            shingles = sequence_hashes(words, width)
+            hits = np.flatnonzero(marked(known, shingles))
             text = np.searchsorted(at, hits, "right") - 1
             whole = hits + width <= at[text + 1]
-            for t, shingle in zip(text[whole].tolist(), shingles[hits[whole]]):
-                found.setdefault(t, []).append(shingle)
-        for t, hits in sorted(found.items()):
-            items = self.candidates(np.unique(hits))
-            own = {w: np.unique(s[at[t] : max(at[t], at[t + 1] - w + 1)]) for w, s in by_width.items()}
-            own = np.unique(np.concatenate(list(own.values())))
-            for item in items:
-                wanted = self.sets[item]
-                shared = int(np.isin(wanted, own, assume_unique=True).sum())
-                if shared >= threshold * len(wanted):
-                    yield t, self.numbers[item], shared, len(wanted)
-
-
-def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[tuple[list, list]]:
-    """The items in blocks of bounded size: (ids, index entries)."""
-    ids, entries, size = [], [], 0
-    for row in benchmark.select(item_column, text_column).toLocalIterator():
-        column = pa.array([row[1]], type=pa.string())
-        shingles = next(shingle_sets(column))
-        if not len(shingles):
-            continue
-        n_words = len(word_hashes(*text_bytes(column))[0])
-        entries.append((len(ids), min(n_words, SHINGLE_WORDS), shingles))
-        ids.append(row[0])
-        size += len(shingles)
-        if size >= BLOCK_SHINGLES:
-            yield ids, entries
-            ids, entries, size = [], [], 0
-    if ids:
-        yield ids, entries
+            owners.append(text[whole])
+            found.append(shingles[hits[whole]])
+        owner, shingle = np.concatenate(owners), np.concatenate(found)
+        order = np.argsort(owner, kind="stable")
+        owner, shingle = owner[order], shingle[order]
+        for text in np.unique(owner[marked(searched, shingle)]).tolist():
+            first, last = np.searchsorted(owner, [text, text + 1])
+            yield low + text, np.unique(shingle[first:last])
 
 
 def contained_items(
@@ -132,25 +126,33 @@ def contained_items(
     """One row per document and benchmark item that it contains: the ids, ``shared_shingles``,
     ``item_shingles`` and ``containment``."""
     spark = docs.sparkSession
-    id_type, item_type = docs.schema[id_column].dataType, benchmark.schema[item_column].dataType
-    names = [id_column, item_column, "shared_shingles", "item_shingles"]
-    result = None
-    for ids, entries in _blocks(benchmark, item_column, "text"):
-        index = spark.sparkContext.broadcast(ItemIndex(entries))
-
-        def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = list(index.value.search(batch.column(1), threshold))
-                if found:
-                    text, item, shared, total = (pa.array(c, type=pa.int64()) for c in zip(*found))
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(text), item, shared, total], names=names[:1] + ["item"] + names[2:])
-
-        schema = f"`{id_column}` {id_type.simpleString()}, item bigint, shared_shingles bigint, item_shingles bigint"
-        found = docs.select(id_column, text_column).mapInArrow(search, schema)
-        numbered = spark.createDataFrame(list(enumerate(ids)), f"item bigint, `{item_column}` {item_type.simpleString()}")
-        found = found.join(F.broadcast(numbered), "item").select(*names)
-        result = found if result is None else result.unionAll(found)
-    if result is None:
-        schema = f"`{id_column}` {id_type.simpleString()}, `{item_column}` {item_type.simpleString()}, shared_shingles bigint, item_shingles bigint"
-        result = spark.createDataFrame([], schema)
-    return result.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
+    item_type = benchmark.schema[item_column].dataType.simpleString()
+    schema = f"id {item_type}, width bigint, shingles array<bigint>, searched array<bigint>"
+    named = stored(benchmark.select(item_column, "text").mapInArrow(shingle_items, schema).withColumn("item", F.xxhash64("shingles")), "benchmark-items")
+    items = named.dropDuplicates(["item"])
+    searched = stored(searched_shingles(items, threshold), "searched-shingles")
+    widths = sorted(r[0] for r in named.select("width").distinct().collect())
+    maps = spark.sparkContext.broadcast((bit_map(items.select(F.explode("shingles").alias("shingle"))), bit_map(searched)))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            found = list(possible_shingles(batch.column(1), widths, *maps.value)) if widths else []
+            if found:
+                texts, shingles = zip(*found)
+                rows = pa.array(np.array(texts, dtype=np.int64) + row)
+                yield pa.RecordBatch.from_arrays([rows, batch.column(0).take(pa.array(texts)), lists(shingles)], names=["row", "id", "shingles"])
+            row += len(batch)
+
+    schema = f"row bigint, id {docs.schema[id_column].dataType.simpleString()}, shingles array<bigint>"
+    found = stored(docs.select(id_column, text_column).mapInArrow(search, schema), "possible-shingles")
+    held = found.select("row", F.explode("shingles").alias("shingle"))
+    candidates = held.join(searched, "shingle").select("row", "item").distinct()
+    wanted = candidates.join(items.select("item", "shingles"), "item").select("row", "item", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = wanted.join(held, ["row", "shingle"]).groupBy("row", "item", "n").agg(F.count(F.lit(1)).alias("shared"))
+    contained = shared.where(F.col("shared") >= F.lit(threshold) * F.col("n"))
+    return (
+        contained.join(found.select("row", F.col("id").alias("doc")), "row")
+        .join(named.select("item", F.col("id").alias("name")), "item")
+        .select(F.col("doc").alias(id_column), F.col("name").alias(item_column), F.col("shared").alias("shared_shingles"), F.col("n").alias("item_shingles"), (F.col("shared") / F.col("n")).alias("containment"))
+    )

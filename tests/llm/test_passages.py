@@ -106,9 +106,18 @@ def test_benchmark_items(spark, documents, corpus, monkeypatch):
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     found = sorted(tuple(r)[:4] for r in decontamination.contained_items(documents, benchmark).where("item_id IS NOT NULL").collect())
     assert found == expected
-    monkeypatch.setattr(decontamination, "BLOCK_SHINGLES", 100)
+    monkeypatch.setattr(decontamination, "FILTER_BITS", 8)  # nearly every shingle passes the bit maps
     assert sorted(tuple(r)[:4] for r in decontamination.contained_items(documents, benchmark).where("item_id IS NOT NULL").collect()) == expected
     assert decontamination.contained_items(documents, benchmark.limit(0)).count() == 0
+    assert decontamination.contained_items(documents.limit(0), benchmark).count() == 0
+
+
+def test_benchmark_items_in_repeated_rows(spark):
+    item, other = " ".join(f"w{k}" for k in range(60)), " ".join(f"v{k}" for k in range(9))
+    docs = spark.createDataFrame([(1, f"so {item} ends"), (1, f"so {item} ends"), (None, f"{other} {other}"), (2, other[:-3])], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([("a", item), ("a", item), ("b", other)], "item_id string, text string")
+    found = sorted(map(str, (tuple(r) for r in decontamination.contained_items(docs, benchmark).collect())))
+    assert found == sorted(map(str, [(1, "a", 56, 56, 1.0)] * 4 + [(None, "b", 5, 5, 1.0), (2, "b", 4, 5, 0.8)]))
 
 
 def test_words_split_over_hashing_slices(monkeypatch):
