@@ -18,11 +18,16 @@ Nodes are hosts and the domains above them. Edges are absolute links found in th
 ways, so that sites under one owner share what is known of them. Neither is known for a host out of
 reach of every seed; it is allowed.
 
+Each round of spreading passes on ``DAMPING`` of what the round before moved, so the number of rounds
+follows from ``TOLERANCE``, the share of all seeds that may still be on its way at the end.
+
 A NULL URL, or one without ``://``, has an empty host and path. NULL pages have no links.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +41,7 @@ RULES = (
     ("org", "/fr/", "allow"),
 )
 DAMPING = 0.7
-ROUNDS = 10
+TOLERANCE = 1e-6
 TIE_WEIGHT = 1.0
 LEAST_SHARE = 0.1
 _LINK = r"(?i)<a\s[^>]*?href\s*=\s*[\"']?\s*(?:https?:)?//([^/?#\"'\s>]+)"
@@ -79,14 +84,15 @@ def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Personalised PageRank of several kinds at once. ``seeds`` has (kind, host, seed), ``edges``
     (kind, src, dst, w); returns (kind, host, rank)."""
     rank = seeds.select("kind", "host", F.col("seed").alias("rank"))
-    for k in range(1, ROUNDS + 1):
+    rounds = math.ceil(math.log(TOLERANCE) / math.log(DAMPING))
+    for k in range(1, rounds + 1):
         passed = (
             rank.join(edges, (rank["kind"] == edges["kind"]) & (rank["host"] == edges["src"]))
             .select(rank["kind"], F.col("dst").alias("host"), (DAMPING * F.col("rank") * F.col("w")).alias("rank"))
         )
         back = seeds.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("rank"))
         rank = passed.unionAll(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if k % 5 == 0:
+        if k % 5 == 0 or k == rounds:
             rank = stored(rank, "host-ranks")
     return rank
 

@@ -76,6 +76,14 @@ def test_distrust_follows_links_backward(spark):
     assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "block", 3: "allow"}
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    """A chain of hosts, each linking to the next; the last one is blocked."""
+    pages = [(k, f"http://h{k}/", f"<a href='http://h{k + 1}/'>next</a>") for k in range(15)] + [(15, "http://h15/", ""), (16, "http://apart/", "")]
+    found = url_trust.judge_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string"), rules=(("h15", "/", "block"),)).collect()
+    assert all(r["distrust"] > 0 for r in found if r["page_id"] < 16)
+    assert [r["distrust"] for r in found if r["page_id"] == 16] == [None] or [r["distrust"] for r in found if r["page_id"] == 16] == [0]
+
+
 def test_one_blocked_host_does_not_block_its_whole_domain(spark):
     hosts = ["bad.shared.test"] + [f"h{k}.shared.test" for k in range(8)] + [f"site{k}.invalid" for k in range(40)]
     pages = spark.createDataFrame([(k, f"http://{h}/", "") for k, h in enumerate(hosts)] + [(99, "http://bad.shared.test/b/", "")], "page_id bigint, url string, html string")
