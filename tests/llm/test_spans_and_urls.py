@@ -99,7 +99,8 @@ def test_digest_columns(spark, documents, tmp_path):
 
 
 def test_very_long_runs_of_digits(spark):
-    texts = ["7" * 2_000_000, "call 1" + "23" * 700_000, "4111 1111 1111 1111 " * 20_000]
+    """One run is a single match with too many digits, so only the address after it counts."""
+    texts = ["7" * 2_000_000 + " a@b.test", "call 1" + "23" * 700_000, "4111 1111 1111 1111 " * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
-    found = {r[0]: len([s for s in r[1] if s["exact"]]) for r in personal_data.personal_spans(docs).collect()}
-    assert found == {i: len(list(exact_spans(t))) for i, t in enumerate(texts)}
+    found = {r[0]: [tuple(s)[:3] for s in r[1] if s["exact"]] for r in personal_data.personal_spans(docs).collect()}
+    assert found == {0: [("email", 2_000_001, 2_000_009)], 1: [], 2: []}
