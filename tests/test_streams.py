@@ -132,6 +132,17 @@ def test_salted_join_makes_each_pair_once(spark, odd):
     assert same_multiset(plain, salted) and len(plain) > 0
 
 
+def test_rows_without_a_name_do_not_fill_the_table(spark, tmp_path):
+    store = file_store(spark, str(tmp_path / "store"))
+    companies = spark.range(300).selectExpr("id", "'0' AS name", "'Acquired' AS status", "CAST(id % 50 AS float) AS teamSize", "'S20' AS batch")
+    founders = spark.range(400).selectExpr("concat('f', id) AS first_name", "'l' AS last_name", "'0' AS top_company")
+    for name, rows in (("companies", companies), ("founders", founders)):
+        store.topics.publish(encode_json(rows.coalesce(2)), dataset(name).topic)
+    pairs = streams.append_founder_pairs(spark, store, str(tmp_path / "table"))
+    assert pairs.count() == 300 * 400 and pairs.distinct().count() == 50 * 400
+    assert spark.read.parquet(str(tmp_path / "table" / "pairs")).count() <= 700
+
+
 def test_streams_leave_the_session_alone(spark):
     before = spark.conf.getAll
     own = stream_session(spark, state_partitions=3)
