@@ -143,6 +143,15 @@ def test_rows_without_a_name_do_not_fill_the_table(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table" / "pairs")).count() <= 700
 
 
+@pytest.mark.parametrize("n", [0, 1, 7, 200])
+def test_top_pairs_are_those_of_all_pairs(spark, n):
+    founders = spark.range(60).selectExpr("if(id % 9 = 0, NULL, concat('é', id % 7)) AS first_name", "if(id % 5 = 0, NULL, concat('l', id % 4)) AS last_name", "if(id % 11 = 0, NULL, '0') AS top_company")
+    companies = spark.range(50).selectExpr("CAST(if(id % 8 = 0, -2147483648, id % 6) AS int) AS teamSize", "if(id % 3 = 0, NULL, concat('S', id % 4)) AS batch")
+    lists = [df.groupBy(F.lit(1).alias("k")).agg(F.collect_list(F.struct("*")).alias(name)) for name, df in (("people", founders), ("companies", companies))]
+    blocks = lists[0].join(lists[1], "k").drop("k")
+    assert rows_of(streams.top_pairs(blocks, n)) == rows_of(streams.pairs_of_blocks(blocks).orderBy(*streams.pair_order()).limit(n))
+
+
 def test_streams_leave_the_session_alone(spark):
     before = spark.conf.getAll
     own = stream_session(spark, state_partitions=3)
