@@ -15,6 +15,9 @@ NULL metadata falls into the lowest step, a NULL text has no bytes, and an empty
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,17 +26,29 @@ from cohortlens.workspace import stored
 BITS = 4
 SPLITS = 256
 ROW_OVERHEAD = 16
-CUT_SAMPLE = 10_000
 
 
 def step_bounds(base: DataFrame, column: str, parts: int = 1 << BITS) -> list:
-    """The values that cut a column into ``parts`` steps with about as many rows each. Texts are ordered as a whole;
-    their cuts come from ``CUT_SAMPLE`` rows, which is exact enough for steps."""
+    """The values that cut a column into ``parts`` steps with about as many rows each, from all rows. Texts are ordered
+    as a whole: their distinct values are dealt into ranges, and only the ranges that hold a cut are ordered inside."""
     if dict(base.dtypes)[column] != "string":
         return base.agg(F.percentile_approx(column, [i / parts for i in range(1, parts)], 10_000)).first()[0] or []
-    rows = base.where(F.col(column).isNotNull()).orderBy(F.xxhash64("id", "text_crc32")).limit(CUT_SAMPLE)
-    values = sorted((r[0] for r in rows.select(column).collect()), key=lambda v: v.encode())
-    return [values[len(values) * i // parts] for i in range(1, parts)] if values else []
+    counts = base.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranges = stored(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()), "value-counts")
+    sizes = sorted(ranges.groupBy("range").agg(F.sum("n")).collect())
+    ends = list(accumulate(n for _, n in sizes))
+    if not ends:
+        return []
+    cuts = []
+    for i in range(1, parts):
+        rank = ends[-1] * i // parts
+        k = bisect_right(ends, rank)
+        cuts.append((sizes[k][0], rank - (ends[k] - sizes[k][1])))
+    end = F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    placed = ranges.where(F.col("range").isin(*{r for r, _ in cuts})).withColumn("end", end)
+    holds = [(F.col("range") == r) & (F.col("end") > at) & (F.col("end") - F.col("n") <= at) for r, at in cuts]
+    found = placed.select("value", F.explode(F.array_compact(F.array(*[F.when(h, F.lit(i)) for i, h in enumerate(holds)]))).alias("cut")).collect()
+    return [r["value"] for r in sorted(found, key=lambda r: r["cut"])]
 
 
 def hilbert_index(axes: list[Column], bits: int = BITS) -> Column:

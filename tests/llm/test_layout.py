@@ -86,6 +86,15 @@ def test_texts_with_a_common_start_are_told_apart(spark):
     assert shards.select("shard", "source").distinct().count() == 4
 
 
+def test_cuts_of_texts_come_from_all_rows(spark):
+    rows = spark.range(30_000).selectExpr("id", "id AS text_crc32", "concat(if(id % 3 = 0, 'é', 'z'), id * 7919 % 30000) AS value")
+    values = sorted((r["value"] for r in rows.collect()), key=str.encode)
+    assert sharding.step_bounds(rows, "value") == [values[30_000 * i // 16] for i in range(1, 16)]
+    few = spark.range(1000).selectExpr("if(id < 900, 'a', if(id < 990, 'b', NULL)) AS value")
+    assert sharding.step_bounds(few, "value") == ["a"] * 14 + ["b"]
+    assert sharding.step_bounds(few.where("value IS NULL"), "value") == []
+
+
 def test_rows_that_share_an_id_are_written_once_each(spark, tmp_path):
     rows = [(1, "a", "x"), (1, "b", "y"), (1, "b", "y"), (None, "c", "z"), (None, None, "z")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, shard_name string").repartition(3)
