@@ -25,14 +25,19 @@ from cohortlens.workspace import new_run_dir, stored
 TERM_PATTERN = r"\p{L}{3,}"
 
 
-def company_terms(companies: DataFrame) -> DataFrame:
-    """Distinct (id, term): runs of 3+ Unicode letters, lower-cased, from pitch and description."""
-    rows = companies.where(F.col("id").isNotNull())
+def raw_terms() -> Column:
+    """The distinct runs of 3+ Unicode letters in the pitch and description of a companies row."""
     found = F.concat(
         F.coalesce(F.regexp_extract_all("oneLiner", F.lit(TERM_PATTERN), 0), F.array()),
         F.coalesce(F.regexp_extract_all("longDescription", F.lit(TERM_PATTERN), 0), F.array()),
     )
-    terms = rows.select("id", F.explode(F.array_distinct(found)).alias("raw"))
+    return F.array_distinct(found)
+
+
+def company_terms(companies: DataFrame) -> DataFrame:
+    """Distinct (id, term): runs of 3+ Unicode letters, lower-cased, from pitch and description."""
+    rows = companies.where(F.col("id").isNotNull())
+    terms = rows.select("id", F.explode(raw_terms()).alias("raw"))
     return terms.select("id", F.lower("raw").alias("term")).distinct()
 
 
@@ -241,10 +246,24 @@ MODEL_ITERATIONS = 50
 
 
 def limit_vocabulary(links: DataFrame, size: int = VOCABULARY, others: int = OTHER_FEATURES) -> DataFrame:
-    """(id, token) with all but the ``size`` most frequent tokens replaced by one of ``others`` names."""
+    """(id, token, rare) with all but the ``size`` most frequent tokens replaced by one of ``others`` names.
+
+    ``rare`` is the token that a name stands for, and null where the token is kept."""
     frequent = links.groupBy("token").count().orderBy(F.desc("count"), "token").limit(size).select("token", F.lit(True).alias("frequent"))
     other = F.concat(F.lit("other="), F.pmod(F.xxhash64("token"), F.lit(others)))
-    return links.join(F.broadcast(frequent), "token", "left").select("id", F.when(F.col("frequent"), F.col("token")).otherwise(other).alias("token"))
+    return links.join(F.broadcast(frequent), "token", "left").select(
+        "id", F.when(F.col("frequent"), F.col("token")).otherwise(other).alias("token"), F.when(F.col("frequent").isNull(), F.col("token")).alias("rare")
+    )
+
+
+def with_limited_vocabulary(rows: DataFrame, size: int = VOCABULARY, others: int = OTHER_FEATURES) -> DataFrame:
+    """``rows`` (one per id) with the vocabulary of their ``tokens`` lists limited.
+
+    Only the rare tokens are grouped by id again; the lists stay as they are where they have none."""
+    limited = limit_vocabulary(rows.select("id", F.explode("tokens").alias("token")), size, others).where("rare IS NOT NULL")
+    replaced = stored(limited.groupBy("id").agg(F.collect_set("rare").alias("rare"), F.collect_set("token").alias("names")), "rare-tokens")
+    tokens = F.when(F.col("rare").isNull(), F.col("tokens")).otherwise(F.concat(F.array_except("tokens", "rare"), "names"))
+    return rows.join(replaced, "id", "left").withColumn("tokens", tokens).drop("rare", "names")
 
 
 def company_features(spark: SparkSession, tables_dir: str, *left_out: str) -> DataFrame:
@@ -256,63 +275,60 @@ def company_features(spark: SparkSession, tables_dir: str, *left_out: str) -> Da
     """
     from cohortlens.plans.outcomes import team_size_band, trait_links
 
-    companies = prepared(spark, tables_dir, "companies")
-    base = companies.where(F.col("id").isNotNull()).groupBy("id").agg(
+    # A row's terms stay together in a list: they are most of the tokens, and few ids have several rows.
+    terms = F.transform(raw_terms(), lambda t: F.concat(F.lit("term="), F.lower(t)))
+    companies = prepared(spark, tables_dir, "companies").where(F.col("id").isNotNull())
+    base = companies.withColumn("terms", terms).groupBy("id").agg(
         F.max((F.col("status") == F.lit("Acquired")).cast("int")).alias("_acq"),
         F.max("teamSize").alias("team_size"),
         F.collect_set("batch").alias("batches"),
+        F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"),
     )
     traits = trait_links(spark, tables_dir).where(~F.col("trait").isin("region", *left_out))
     regions = prepared(spark, tables_dir, "regions").where(
         F.col("id").isNotNull() & F.col("country").isNotNull()
     ).select("id", F.lit("country").alias("trait"), F.col("country").alias("value"))
-    terms = company_terms(companies).select("id", F.lit("term").alias("trait"), F.col("term").alias("value"))
-    links = traits.unionByName(regions).unionByName(terms).select("id", F.concat_ws("=", "trait", "value").alias("token")).distinct()
-    tokens = limit_vocabulary(stored(links, "company-tokens")).groupBy("id").agg(F.collect_set("token").alias("trait_tokens"))
-    out = base.join(tokens, "id", "left").select(
+    links = traits.unionByName(regions).select("id", F.concat_ws("=", "trait", "value").alias("token"))
+    linked = links.groupBy("id").agg(F.collect_set("token").alias("trait_tokens"))
+    tokens = F.concat("terms", F.coalesce("trait_tokens", F.array().cast("array<string>")))
+    rows = stored(base.join(linked, "id", "left").select("id", "_acq", "team_size", "batches", tokens.alias("tokens")), "company-tokens")
+    return with_limited_vocabulary(rows).select(
         "id",
         F.coalesce(F.col("_acq"), F.lit(0)).cast("int").alias("label"),
         (F.pmod(F.col("id"), F.lit(HOLDOUT_MODULUS)) == 0).alias("in_holdout"),
         F.concat(
-            F.coalesce(F.col("trait_tokens"), F.array().cast("array<string>")),
+            "tokens",
             F.transform("batches", lambda b: F.concat(F.lit("batch="), b)),
             F.array(F.concat(F.lit("size="), F.coalesce(team_size_band(F.col("team_size")), F.lit("unknown")))),
         ).alias("tokens"),
         F.log1p(F.greatest(F.coalesce(F.col("team_size"), F.lit(0.0)), F.lit(0.0))).alias("log_size"),
     )
-    return out
 
 
 def acquisition_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a logistic regression on ids outside the holdout (id mod 5 != 0) and score every id
     with its probability of being acquired. The fitted pipeline is saved under the session's
     shared folder."""
-    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml import PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import CountVectorizer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    run = new_run_dir(spark, "acquisition_model")
-    # The feature table is written once to the shared folder: fitting and scoring both read it,
-    # and neither recomputes the joins behind it after a lost executor.
-    company_features(spark, tables_dir).write.parquet(f"{run}/features")
-    features = spark.read.parquet(f"{run}/features")
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="tokens", outputCol="counted", binary=True),
-            VectorAssembler(inputCols=["counted", "log_size"], outputCol="features"),
-            LogisticRegression(
-                featuresCol="features", labelCol="label", maxIter=MODEL_ITERATIONS, regParam=0.01,
-                elasticNetParam=0.0, standardization=False,
-            ),
-        ]
+    features = company_features(spark, tables_dir)
+    counted = CountVectorizer(inputCol="tokens", outputCol="counted", binary=True).fit(features.where(~F.col("in_holdout")))
+    assembler = VectorAssembler(inputCols=["counted", "log_size"], outputCol="features")
+    # Fitting and scoring both read the stored vectors, so each token is looked up only once.
+    vectors = stored(assembler.transform(counted.transform(features)).select("id", "label", "in_holdout", "features"), "company-vectors")
+    regression = LogisticRegression(
+        featuresCol="features", labelCol="label", maxIter=MODEL_ITERATIONS, regParam=0.01,
+        elasticNetParam=0.0, standardization=False,
     )
-    fitted = pipeline.fit(features.where(~F.col("in_holdout")))
-    # The fitted model is kept in the run folder; scoring uses the stored copy, which carries no
-    # training summary (and so no reference to the training data) into the scoring tasks.
-    path = f"{run}/model"
-    fitted.write().save(path)
-    scored = PipelineModel.load(path).transform(features)
+    fitted = regression.fit(vectors.where(~F.col("in_holdout")))
+    # Scoring uses the saved copy, which carries no training summary (and so no reference to the
+    # training data) into the scoring tasks.
+    path = f"{new_run_dir(spark, 'acquisition_model')}/model"
+    PipelineModel(stages=[counted, assembler, fitted]).write().save(path)
+    scored = PipelineModel.load(path).stages[-1].transform(vectors)
     return scored.select(
         "id", "label", "in_holdout",
         vector_to_array("probability")[1].cast("double").alias("p_acquired"),

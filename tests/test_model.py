@@ -56,6 +56,18 @@ def test_rare_tokens_share_features(spark):
     assert {r["token"] for r in limited} == {f"often{k}" for k in range(3)} | {f"other={k}" for k in range(4)}
 
 
+def test_rare_tokens_are_replaced_within_lists(spark):
+    rows = [(i, [f"often{i % 3}", "always"] + ([f"rare{i}", f"odd{i}"] if i < 5 else [])) for i in range(30)] + [(30, [])]
+    limited = mining.with_limited_vocabulary(spark.createDataFrame(rows, "id int, tokens array<string>"), size=4, others=1).collect()
+    expected = {i: sorted([f"often{i % 3}", "always"] + (["other=0"] if i < 5 else [])) for i in range(30)} | {30: []}
+    assert len(limited) == 31 and {r["id"]: sorted(r["tokens"]) for r in limited} == expected
+
+
+def test_scores_are_read_from_stored_vectors(spark, sf0001):
+    files = mining.acquisition_model(spark, sf0001).inputFiles()
+    assert files and all("company-vectors" in f for f in files)
+
+
 def test_industries_are_predicted_better_than_by_the_largest(spark, sf01):
     rows = forecasts.predicted_industries(spark, sf01).cache()
     assert rows.count() == rows.select("id").distinct().count() and rows.where("predicted_industry IS NULL").count() == 0
