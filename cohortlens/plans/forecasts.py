@@ -57,16 +57,19 @@ def predicted_industries(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = company_features(spark, tables_dir, "industry").select("id", "in_holdout", "tokens")
     top = F.lower(top_industry("industry"))
     listed = prepared(spark, tables_dir, "industries").where(F.col("id").isNotNull() & (top != "")).groupBy("id").agg(F.min(top).alias("listed_industry"))
-    rows = stored(features.join(listed, "id", "left"), "industry-features")
-    train = rows.where("NOT in_holdout AND listed_industry IS NOT NULL")
+    rows = features.join(listed, "id", "left")
+    learned_from = "NOT in_holdout AND listed_industry IS NOT NULL"
+    counted = CountVectorizer(inputCol="tokens", outputCol="counted", binary=True).fit(rows.where(learned_from))
+    # Selecting, fitting and predicting all read the stored vectors, so each token is looked up only once.
+    vectors = stored(counted.transform(rows).drop("tokens"), "industry-vectors")
+    train = vectors.where(learned_from)
     names = StringIndexer(inputCol="listed_industry", outputCol="label").fit(train)
-    counted = CountVectorizer(inputCol="tokens", outputCol="counted", binary=True)
     # Most tokens say nothing about the industry and would only add noise.
     telling = UnivariateFeatureSelector(featuresCol="counted", labelCol="label", outputCol="features", selectionMode="numTopFeatures")
     telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(TELLING_TOKENS)
-    model = Pipeline(stages=[counted, telling, NaiveBayes()]).fit(names.transform(train))
+    model = Pipeline(stages=[telling, NaiveBayes()]).fit(names.transform(train))
     named = IndexToString(inputCol="prediction", outputCol="predicted_industry", labels=names.labels)
-    return named.transform(model.transform(rows)).select("id", "listed_industry", "in_holdout", "predicted_industry")
+    return named.transform(model.transform(vectors)).select("id", "listed_industry", "in_holdout", "predicted_industry")
 
 
 # Reference SQL (DuckDB, over the raw tables as views).

@@ -86,3 +86,8 @@ def test_held_out_industries_change_no_prediction(spark, sf0001, tmp_path):
     industries.withColumn("industry", F.when(held_out, "Made up").otherwise(F.col("industry"))).write.parquet(str(tmp_path / "industries.parquet"))
     found = [{r["id"]: r["predicted_industry"] for r in forecasts.predicted_industries(spark, str(d)).collect()} for d in (sf0001, tmp_path)]
     assert found[0] == found[1]
+
+
+def test_industries_are_read_from_stored_vectors(spark, sf0001):
+    files = forecasts.predicted_industries(spark, sf0001).inputFiles()
+    assert files and all("industry-vectors" in f for f in files)
