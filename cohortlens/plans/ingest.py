@@ -61,10 +61,11 @@ def cleaned_dataset(
     return clean(read_source(spark, tables_dir, name, fmt), fill=fill)
 
 
-def publish_dataset(raw: DataFrame, name: str, store: TopicStore, topic: str) -> int:
+def publish_dataset(raw: DataFrame, name: str, store: TopicStore, topic: str, *, rows_read: int | None = None) -> int:
     """Clean the raw rows of dataset ``name``, publish them to ``topic`` and mark it as loaded; return the
-    number of rows published."""
-    rows_read = raw.count()
+    number of rows published. The raw rows are counted unless their number, ``rows_read``, is known."""
+    if rows_read is None:
+        rows_read = raw.count()
     rows = clean(raw)
     text_chars = sum((F.char_length(f"`{c}`") for c in dataset(name).text_columns), F.lit(0).cast("bigint"))
     observation = Observation()
@@ -200,7 +201,9 @@ def load_csv_directory(
     store = store or file_store(spark, new_run_dir(spark, "load_csv"))
 
     def load(name: str) -> int:
-        return publish_dataset(read_csv(spark, exports[name].file, name), name, store, exports[name].topic)
+        counted: list[int] = []
+        raw = read_csv(spark, exports[name].file, name, counted=counted)
+        return publish_dataset(raw, name, store, exports[name].topic, rows_read=sum(counted))
 
     _load_pending(ALL_DATASETS, store, load, parallelism)
     held = {name: store.marks.details(name) for name in ALL_DATASETS}
