employer_industry_flows: shuffle the prior employer rows once

Symptom: The largest table was shuffled to drop repeated rows, again to join by handle, and a third time to join industries by company.
Evidence: 302 MB of shuffle written and 358 MB read for 0.07 GB of input; 742 CPU seconds a GB.
Fix: Handles get their industries first, on the small side. Employer rows go straight to that join; the distinct steps after it drop repeats as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 721 -> 643 s, shuffle 2.87 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 549 -> 617 MB; at 6 GB of input CPU 3214 -> 2724 s, shuffle 17.15 -> 10.54 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 67 -> 68 s, peak JVM execution memory of a task 1200 -> 830 MB; with hot keys, at 1 GB of input CPU 700 -> 730 s, shuffle 2.49 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 23 -> 33 s, peak JVM execution memory of a task 516 -> 625 MB.

@@ -133,19 +133,22 @@ def top_companies_per_industry(spark: SparkSession, tables_dir: str, k: int = 3)
 
 
 def employer_industry_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per (prior employer, top-level industry): founders and companies linking the two."""
+    """Per (prior employer, top-level industry): founders and companies linking the two.
+
+    Employer rows are by far the most, so they are shuffled once, to the handles' companies and industries. What
+    repeats among them is collapsed with what repeats after the join.
+    """
     employers = (
         prepared(spark, tables_dir, "prior_companies")
         .where(F.col("hnid").isNotNull())
         .select("hnid", employer_key("company").alias("employer"))
         .where(F.col("employer").isNotNull() & (F.col("employer") != F.lit("")))
-        .distinct()
     )
     handle_ids = handle_company_ids(
         prepared(spark, tables_dir, "founders"), prepared(spark, tables_dir, "companies")
     )
     tops = _industry_ids(spark, tables_dir, top_level=True)
-    reached = employers.join(handle_ids, "hnid").join(tops, "id")
+    reached = employers.join(handle_ids.join(tops, "id"), "hnid")
     founders = (
         reached.select("employer", "top_industry", "hnid").distinct()
         .groupBy("employer", "top_industry").agg(F.count(F.lit(1)).alias("n_founders"))
