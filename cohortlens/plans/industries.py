employer_industry_flows: drop missing employers with one condition

Symptom: Scanning the prior employers took the most time of all stages, far more than their size explains.
Evidence: 16 CPU seconds in that stage for 1.7 million rows. Its filter worked out the employer's normal form for a null check and again for the check for empty text.
Fix: Only the second check is left; it is never true for NULL, so the same rows are dropped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 721 -> 643 s, shuffle 2.87 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 549 -> 617 MB; at 6 GB of input CPU 3214 -> 2724 s, shuffle 17.15 -> 10.54 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 67 -> 68 s, peak JVM execution memory of a task 1200 -> 830 MB; with hot keys, at 1 GB of input CPU 700 -> 730 s, shuffle 2.49 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 23 -> 33 s, peak JVM execution memory of a task 516 -> 625 MB.

@@ -142,7 +142,8 @@ def employer_industry_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
         prepared(spark, tables_dir, "prior_companies")
         .where(F.col("hnid").isNotNull())
         .select("hnid", employer_key("company").alias("employer"))
-        .where(F.col("employer").isNotNull() & (F.col("employer") != F.lit("")))
+        # This drops NULL too; a condition of its own for it would work out the key again for each row.
+        .where(F.col("employer") != F.lit(""))
     )
     handle_ids = handle_company_ids(
         prepared(spark, tables_dir, "founders"), prepared(spark, tables_dir, "companies")

@@ -48,6 +48,11 @@ def test_employer_rows_are_shuffled_once_before_the_join(spark, sf0001):
     assert not re.search(r"Exchange hashpartitioning\(hnid#\d+, employer#\d+", plan)
 
 
+def test_employer_key_is_not_worked_out_for_a_null_check(spark, sf0001):
+    plan = _plan(industries.employer_industry_flows(spark, sf0001))
+    assert "CASE WHEN EndsWith" in plan and "isnotnull(trim(CASE WHEN EndsWith" not in plan
+
+
 def test_repeated_rows_and_null_keys_change_no_flow(spark, tmp_path):
     tables = {
         "prior_companies": ("hnid string, company string", [("ann", "Acme Inc")] * 5 + [("ann", "acme"), ("bo", "Acme"), ("bo", None), ("bo", " "), (None, "Acme"), ("cy", "Other")]),
